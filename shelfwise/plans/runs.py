@@ -14,7 +14,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import reports
+from shelfwise.operators import checks, reports
+from shelfwise.session import output_dir
+from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
 
 AS_OF = dt.date(2025, 1, 1)
@@ -46,3 +48,56 @@ def member_statement(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_O
     t = Tables(spark, tables_dir)
     return reports.member_statement(t["members"], t["loans"], t["reservations"], t["fines"],
                                     t["payments"], as_of)
+
+
+# --- integrity checks ----------------------------------------------------------
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.all_not_null(Tables(spark, tables_dir))
+
+
+def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.all_primary_keys(Tables(spark, tables_dir))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.all_unique(Tables(spark, tables_dir))
+
+
+def check_unique_collated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.all_unique_collated(Tables(spark, tables_dir))
+
+
+def check_unique_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_unique_expression(Tables(spark, tables_dir)["reservations"])
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_foreign_keys(Tables(spark, tables_dir))
+
+
+def check_predicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.all_predicates(Tables(spark, tables_dir))
+
+
+def check_enums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.all_enums(Tables(spark, tables_dir))
+
+
+def check_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.all_lengths(Tables(spark, tables_dir))
+
+
+def check_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.all_json(Tables(spark, tables_dir))
+
+
+def integrity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All violations, written to ``<output>/integrity_violations`` and read back."""
+    out = f"{output_dir(spark)}/integrity_violations"
+    sinks.write_folder(checks.integrity_violations(Tables(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
+def audit_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.audit_catalog(Tables(spark, tables_dir))
