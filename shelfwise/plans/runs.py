@@ -11,15 +11,17 @@ output under :func:`shelfwise.session.output_dir`.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import checks, reports
+from shelfwise.operators import checks, lending, lookups, reports
 from shelfwise.session import output_dir
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
 
 AS_OF = dt.date(2025, 1, 1)
+DAILY_RATE = Decimal("0.25")
 
 
 # --- reports -----------------------------------------------------------------
@@ -101,3 +103,131 @@ def integrity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.audit_catalog(Tables(spark, tables_dir))
+
+
+# --- lookups and activity ------------------------------------------------------
+
+def open_loans_per_member(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.open_loans(Tables(spark, tables_dir)["loans"], "member_id")
+
+
+def open_loans_per_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.open_loans(Tables(spark, tables_dir)["loans"], "copy_id")
+
+
+def copies_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.copies_by_status(Tables(spark, tables_dir)["copies"])
+
+
+def title_match(spark: SparkSession, tables_dir: str, text: str = "the silent") -> DataFrame:
+    return lookups.title_match(Tables(spark, tables_dir)["books"], text)
+
+
+def loans_due(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2024, 12, 20),
+              end: dt.date = dt.date(2025, 1, 10)) -> DataFrame:
+    return lookups.loans_due(Tables(spark, tables_dir)["loans"], start, end)
+
+
+def loan_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.loan_volume(Tables(spark, tables_dir)["loans"], "month")
+
+
+def reservation_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return lookups.reservation_demand(t["reservations"], t["books"])
+
+
+def log_activity(spark: SparkSession, tables_dir: str,
+                 start: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
+                 end: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    return lookups.log_activity(Tables(spark, tables_dir)["transaction_log"], start, end)
+
+
+def member_history(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    return lookups.member_history(Tables(spark, tables_dir)["transaction_log"], n)
+
+
+def member_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return lookups.member_activity(t["loans"], t["reservations"], t["fines"])
+
+
+def staff_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.staff_workload(Tables(spark, tables_dir)["transaction_log"])
+
+
+def top_borrowed_books(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return lookups.top_borrowed_books(Tables(spark, tables_dir)["loans"], k)
+
+
+def author_loan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return lookups.author_loan_counts(t["loans"], t["book_authors"], t["authors"])
+
+
+def unapplied_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return lookups.unapplied_payments(t["payments"], t["fines"])
+
+
+def category_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return lookups.category_contents(t["categories"], t["books"])
+
+
+def log_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.log_payload(Tables(spark, tables_dir)["transaction_log"])
+
+
+# --- lending operations ----------------------------------------------------------
+
+def mark_overdue(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return lending.mark_overdue(Tables(spark, tables_dir)["loans"], as_of).select("loan_id", "status")
+
+
+def expire_reservations(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return lending.expire_reservations(Tables(spark, tables_dir)["reservations"], as_of).select(
+        "reservation_id", "status")
+
+
+def assess_fines(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
+                 daily_rate: Decimal = DAILY_RATE) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return lending.assess_fines(t["loans"], t["fines"], as_of, daily_rate)
+
+
+def fine_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return lending.fine_balances(t["fines"], t["payments"])
+
+
+def double_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lending.double_loans(Tables(spark, tables_dir)["loans"])
+
+
+def reconcile_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return lending.reconcile_inventory(t["books"], t["loans"])
+
+
+def book_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return lending.book_credits(t["book_authors"], t["authors"])
+
+
+def reservation_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lending.reservation_queue(Tables(spark, tables_dir)["reservations"]).select(
+        "reservation_id", "book_id", "member_id", "queue_position")
+
+
+def hold_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return lending.hold_candidates(t["reservations"], t["copies"], t["loans"])
+
+
+def allocate_holds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allocations, written to ``<output>/allocate_holds`` for pickup notices."""
+    t = Tables(spark, tables_dir)
+    out = f"{output_dir(spark)}/allocate_holds"
+    sinks.write_folder(lending.allocate_holds(t["reservations"], t["copies"], t["loans"]), out)
+    return spark.read.parquet(out)
