@@ -15,7 +15,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import checks, lending, lookups, reports
+from shelfwise.operators import approx, checks, hierarchy, lending, lookups, reports, similarity
 from shelfwise.session import output_dir
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
@@ -231,3 +231,46 @@ def allocate_holds(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{output_dir(spark)}/allocate_holds"
     sinks.write_folder(lending.allocate_holds(t["reservations"], t["copies"], t["loans"]), out)
     return spark.read.parquet(out)
+
+
+# --- hierarchy, similarity, approximate statistics ----------------------------------
+
+def category_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.category_closure(Tables(spark, tables_dir)["categories"])
+
+
+def category_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.category_paths(Tables(spark, tables_dir)["categories"])
+
+
+def category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return hierarchy.category_rollup(t["categories"], t["books"])
+
+
+def category_loan_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return hierarchy.category_loan_rollup(t["categories"], t["books"], t["loans"])
+
+
+def duplicate_titles(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    return similarity.duplicate_titles(Tables(spark, tables_dir)["books"], threshold)
+
+
+def distinct_borrowers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.distinct_borrowers_approx(Tables(spark, tables_dir)["loans"])
+
+
+def loan_duration_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.loan_duration_quantiles_approx(Tables(spark, tables_dir)["loans"])
+
+
+def hot_books_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.hot_books_approx(Tables(spark, tables_dir)["transaction_log"])
+
+
+def dedup_transaction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log without replays, written to ``<output>/transaction_log_dedup``."""
+    out = f"{output_dir(spark)}/transaction_log_dedup"
+    sinks.write_folder(lookups.dedup_transaction_log(Tables(spark, tables_dir)["transaction_log"]), out)
+    return spark.read.parquet(out)
