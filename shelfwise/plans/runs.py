@@ -14,8 +14,11 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, checks, hierarchy, lending, lookups, reports, similarity
+from shelfwise.functions.columns import label_is
+from shelfwise.operators import approx, checks, hierarchy, lending, lookups, reports, similarity, writes
+from shelfwise.plans import maintenance
 from shelfwise.session import output_dir
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
@@ -274,3 +277,69 @@ def dedup_transaction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{output_dir(spark)}/transaction_log_dedup"
     sinks.write_folder(lookups.dedup_transaction_log(Tables(spark, tables_dir)["transaction_log"]), out)
     return spark.read.parquet(out)
+
+
+# --- jobs that write ------------------------------------------------------------------
+
+NOW = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def load_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maintenance.load_snapshot(Tables(spark, tables_dir), f"{output_dir(spark)}/snapshot")
+
+
+def publish_catalog(spark: SparkSession, tables_dir: str, database: str = "library",
+                    replace: bool = True) -> DataFrame:
+    return maintenance.publish_catalog(Tables(spark, tables_dir), database,
+                                       f"{output_dir(spark)}/catalog/{database}", replace)
+
+
+def publish_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return maintenance.publish_reports(Tables(spark, tables_dir), as_of, f"{output_dir(spark)}/reports")
+
+
+def nightly_close(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
+                  daily_rate: Decimal = DAILY_RATE) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return maintenance.nightly_close(t["loans"], t["reservations"], t["fines"], as_of, daily_rate,
+                                     f"{output_dir(spark)}/nightly_close/as_of={as_of.isoformat()}")
+
+
+def rebuild_inventory_counts(spark: SparkSession, tables_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """Books with recomputed available copies, written to ``<output>/inventory/books``."""
+    t = Tables(spark, tables_dir)
+    out = f"{output_dir(spark)}/inventory/books"
+    sinks.write_folder(lending.rebuild_inventory_counts(t["books"], t["loans"], now), out)
+    return spark.read.parquet(out).select("book_id", "available_copies", "changed")
+
+
+def delete_members_restrict(spark: SparkSession, tables_dir: str,
+                            registered_before: dt.date = dt.date(2015, 1, 1)) -> DataFrame:
+    """Delete members expired and registered before ``registered_before``."""
+    where = label_is("status", "expired") & (F.col("registration_date") < F.lit(registered_before))
+    return maintenance.delete_members_restrict(Tables(spark, tables_dir), where,
+                                               f"{output_dir(spark)}/delete_members")
+
+
+def delete_authors_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete incomplete author records: no birth date and no nationality."""
+    where = F.col("birth_date").isNull() & F.col("nationality").isNull()
+    return maintenance.delete_authors_cascade(Tables(spark, tables_dir), where,
+                                              f"{output_dir(spark)}/delete_authors")
+
+
+def delete_fines_set_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete waived fines, clearing the fine reference of their payments."""
+    return maintenance.delete_fines_set_null(Tables(spark, tables_dir), label_is("status", "waived"),
+                                             f"{output_dir(spark)}/delete_fines")
+
+
+def rekey_categories(spark: SparkSession, tables_dir: str, offset: int = 10000) -> DataFrame:
+    return maintenance.renumber_leaf_categories(Tables(spark, tables_dir), offset,
+                                                f"{output_dir(spark)}/rekey_categories")
+
+
+def assign_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A version-4 UUID per payment, materialised once."""
+    payments = Tables(spark, tables_dir)["payments"].select("payment_id")
+    return writes.assign_uuid(payments, "payment_uuid")
