@@ -303,3 +303,16 @@ CATEGORY_CONTENTS_SQL = """
 SELECT c.category_id, CAST(count(b.book_id) AS BIGINT) AS books
 FROM categories c LEFT JOIN books b ON b.category_id = c.category_id GROUP BY c.category_id
 """
+
+# What the streaming jobs converge to over the whole table.
+STREAM_LOG_ACTIVITY_SQL = """
+SELECT CAST(transaction_date AT TIME ZONE 'UTC' AS DATE) AS day, lower(trim(transaction_type)) AS transaction_type,
+       count(DISTINCT log_id) AS transactions
+FROM transaction_log WHERE transaction_date IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_PAYMENT_TOTALS_SQL = """
+SELECT fine_id, CAST(sum(amount_cents) AS BIGINT) AS paid_cents, count(*) AS payments,
+       max(received_at) AS last_received_at
+FROM payments WHERE fine_id IS NOT NULL GROUP BY fine_id
+"""

@@ -11,6 +11,7 @@ output under :func:`shelfwise.session.output_dir`.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from shelfwise.plans import maintenance
 from shelfwise.session import output_dir
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
+from shelfwise.streaming import log_stream
 
 AS_OF = dt.date(2025, 1, 1)
 DAILY_RATE = Decimal("0.25")
@@ -343,3 +345,41 @@ def assign_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A version-4 UUID per payment, materialised once."""
     payments = Tables(spark, tables_dir)["payments"].select("payment_id")
     return writes.assign_uuid(payments, "payment_uuid")
+
+
+# --- streams ---------------------------------------------------------------------------
+
+def _stream_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_dir(spark)}/streams/{job}/{tag}"
+
+
+def _stream_path(tables_dir: str, table: str) -> str:
+    # A one-element glob, so a table stored as one file or as a folder of
+    # files is read the same way by the file stream source.
+    return f"{tables_dir.rstrip('/')}/{{{table}.parquet}}"
+
+
+def stream_log_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "log_activity", tables_dir)
+    src = log_stream.read_stream(spark, "transaction_log", _stream_path(tables_dir, "transaction_log"))
+    log_stream.start_log_activity(src, f"{base}/result", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/result")
+
+
+def stream_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "payment_totals", tables_dir)
+    src = log_stream.read_stream(spark, "payments", _stream_path(tables_dir, "payments"))
+    log_stream.start_payment_totals(src, f"{base}/result", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/result")
+
+
+def ingest_transaction_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "ingest_log", tables_dir)
+    src = log_stream.read_stream(spark, "transaction_log", _stream_path(tables_dir, "transaction_log"))
+    log_stream.start_ingest(src, f"{base}/log", f"{base}/quarantine", f"{base}/checkpoint").awaitTermination()
+    accepted = spark.read.parquet(f"{base}/log").select("log_id", F.lit("accepted").alias("outcome"),
+                                                        "transaction_type")
+    held = spark.read.parquet(f"{base}/quarantine").select("log_id", F.lit("quarantined").alias("outcome"),
+                                                           "transaction_type")
+    return accepted.unionByName(held)
