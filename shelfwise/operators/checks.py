@@ -416,3 +416,26 @@ SELECT 'transaction_log' AS table_name, 'json:details' AS constraint_name, CAST(
        details AS value
 FROM transaction_log WHERE details IS NOT NULL AND NOT coalesce(json_valid(details), false)
 """
+
+_REQUIRED = [
+    ("categories", "category_id", ["category_id", "category_name"]),
+    ("staff", "staff_id", ["staff_id", "employee_id", "first_name", "last_name", "email", "role", "hire_date"]),
+    ("members", "member_id", ["member_id", "first_name", "last_name", "email", "registration_date"]),
+    ("authors", "author_id", ["author_id", "first_name", "last_name"]),
+    ("books", "book_id", ["book_id", "title"]),
+    ("book_authors", None, ["book_id", "author_id"]),
+    ("copies", "copy_id", ["copy_id", "book_id"]),
+    ("loans", "loan_id", ["loan_id", "member_id", "book_id", "loan_date", "due_date"]),
+    ("reservations", "reservation_id", ["reservation_id", "member_id", "book_id", "expiry_date"]),
+    ("fines", "fine_id", ["fine_id", "member_id", "amount", "reason", "fine_date"]),
+    ("payments", "payment_id", ["payment_id", "member_id", "amount_cents", "received_at"]),
+    ("transaction_log", "log_id", ["log_id", "transaction_type"]),
+]
+
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, 'not_null:{c}' AS constraint_name,
+               {f"CAST({k} AS VARCHAR)" if k else "CAST(book_id AS VARCHAR) || '|' || CAST(author_id AS VARCHAR)"}
+               AS row_key, CAST(NULL AS VARCHAR) AS value
+        FROM {t} WHERE {c} IS NULL"""
+    for t, k, cols in _REQUIRED for c in cols
+)
