@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -168,33 +169,53 @@ def hold_candidates(reservations: DataFrame, copies: DataFrame, loans: DataFrame
 _ALLOC_SCHEMA = "reservation_id long, copy_id long"
 
 
-def _allocate_pool(holds: pd.DataFrame, free: pd.DataFrame) -> pd.DataFrame:
-    """Greedy allocation inside one pool of copies, holds in queue order."""
-    if holds.empty or free.empty:
+def _allocate_pools(rows: pd.DataFrame) -> pd.DataFrame:
+    """Greedy allocation for every pool in one bucket, in a single pass.
+
+    ``rows`` mixes free copies (``kind == 'c'``) and candidate holds
+    (``kind == 'h'``) of several pools.  Sorted by pool, then copies before
+    holds, copies by id and holds by (book, queue position), each pool is
+    settled as its rows stream by.
+    """
+    if rows.empty:
         return pd.DataFrame({"reservation_id": pd.Series([], dtype="int64"),
                              "copy_id": pd.Series([], dtype="int64")})
-    holds = holds.sort_values(["book_id", "queue_position"])
-    pool = sorted(int(c) for c in free["copy_id"])
+    is_hold = (rows["kind"] == "h").to_numpy()
+    copy = rows["copy_id"].fillna(-1).astype("int64").to_numpy()
+    order = np.lexsort((rows["queue_position"].fillna(0).to_numpy(), rows["book_id"].fillna(0).to_numpy(),
+                        np.where(is_hold, 0, copy), is_hold, rows["pool"].to_numpy()))
+    pool_col = rows["pool"].to_numpy()[order]
+    hold = is_hold[order]
+    copy = copy[order]
+    rid = rows["reservation_id"].fillna(-1).astype("int64").to_numpy()[order]
+    out_r: list[int] = []
+    out_c: list[int] = []
+    current = None
+    free: list[int] = []
     taken: set[int] = set()
-    i = 0
-    out_r, out_c = [], []
-    for rid, want in zip(holds["reservation_id"], holds["want"]):
-        if pd.isna(want):
-            while i < len(pool) and pool[i] in taken:
-                i += 1
-            if i < len(pool):
-                taken.add(pool[i])
-                out_r.append(int(rid))
-                out_c.append(pool[i])
-        elif int(want) not in taken:
-            taken.add(int(want))
-            out_r.append(int(rid))
-            out_c.append(int(want))
+    nxt = 0
+    for j in range(len(order)):
+        if pool_col[j] != current:
+            current, free, taken, nxt = pool_col[j], [], set(), 0
+        if not hold[j]:
+            free.append(int(copy[j]))
+        elif copy[j] < 0:
+            while nxt < len(free) and free[nxt] in taken:
+                nxt += 1
+            if nxt < len(free):
+                taken.add(free[nxt])
+                out_r.append(int(rid[j]))
+                out_c.append(free[nxt])
+        elif int(copy[j]) not in taken:
+            taken.add(int(copy[j]))
+            out_r.append(int(rid[j]))
+            out_c.append(int(copy[j]))
     return pd.DataFrame({"reservation_id": pd.Series(out_r, dtype="int64"),
                          "copy_id": pd.Series(out_c, dtype="int64")})
 
 
-def allocate_holds(reservations: DataFrame, copies: DataFrame, loans: DataFrame) -> DataFrame:
+def allocate_holds(reservations: DataFrame, copies: DataFrame, loans: DataFrame,
+                   buckets: int | None = None) -> DataFrame:
     """Assign free copies to waiting holds, each copy at most once.
 
     Holds are served in order of book, then queue position; a hold naming a
@@ -203,8 +224,12 @@ def allocate_holds(reservations: DataFrame, copies: DataFrame, loans: DataFrame)
     that can still win are kept before the greedy pass: the first ``m``
     unnamed holds of a pool with ``m`` free copies, and the first named hold
     of each free copy.  Every pool therefore reaches the greedy pass with at
-    most three rows per free copy, however long its queue.
+    most three rows per free copy, however long its queue.  The greedy pass
+    is sequential by nature and runs as a grouped pandas function; pools are
+    hashed into ``buckets`` groups so each call settles many small pools.
     """
+    spark = reservations.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     q = reservation_queue(reservations).select("reservation_id", "book_id", "copy_id", "queue_position")
     free = _free_copies(copies, loans)
     per_pool = free.groupBy(F.col("book_id").alias("pool")).agg(F.count(F.lit(1)).alias("m"))
@@ -212,21 +237,21 @@ def allocate_holds(reservations: DataFrame, copies: DataFrame, loans: DataFrame)
     unnamed = q.filter(F.col("copy_id").isNull())
     unnamed = number_rows(unnamed, ["book_id"], [F.col("queue_position").asc()], "_k").join(
         per_pool, F.col("book_id") == F.col("pool")).filter(F.col("_k") <= F.col("m")).select(
-        "pool", "reservation_id", "book_id", "queue_position", F.lit(None).cast("long").alias("want"))
+        "pool", "reservation_id", "book_id", "queue_position", F.lit(None).cast("long").alias("copy_id"))
 
     first_named = q.filter(F.col("copy_id").isNotNull()).groupBy("copy_id").agg(
         F.min(F.struct("book_id", "queue_position", "reservation_id")).alias("h"))
     named = first_named.join(free, "copy_id").select(
         F.col("book_id").alias("pool"), F.col("h.reservation_id").alias("reservation_id"),
         F.col("h.book_id").alias("book_id"), F.col("h.queue_position").alias("queue_position"),
-        F.col("copy_id").alias("want"))
-
-    holds = unnamed.unionByName(named)
-    pools = free.select(F.col("book_id").alias("pool"), "copy_id")
-    return (
-        holds.groupBy("pool").cogroup(pools.groupBy("pool"))
-        .applyInPandas(_allocate_pool, _ALLOC_SCHEMA)
-    )
+        "copy_id")
+
+    holds = unnamed.unionByName(named).withColumn("kind", F.lit("h"))
+    pools = free.select(F.col("book_id").alias("pool"), F.lit(None).cast("long").alias("reservation_id"),
+                        F.lit(None).cast("long").alias("book_id"), F.lit(None).cast("long").alias("queue_position"),
+                        "copy_id", F.lit("c").alias("kind"))
+    rows = holds.unionByName(pools).withColumn("_bucket", F.pmod(F.xxhash64("pool"), F.lit(n)))
+    return rows.groupBy("_bucket").applyInPandas(_allocate_pools, _ALLOC_SCHEMA)
 
 
 # Reference SQL (DuckDB dialect) with as_of 2025-01-01 and a daily rate of

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import trigrams
+from shelfwise.session import checkpoint_dir
 
 _EPS = 1e-9
 
@@ -29,32 +30,50 @@ def _sets(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return df.select(F.col(id_col).alias("id"), F.array_sort(trigrams(text_col)).alias("grams"))
 
 
-def _prefix_tokens(sets: DataFrame, freq: DataFrame, threshold: float) -> DataFrame:
-    """(set key, token) for the rarest ``|A| - ceil(t*|A|) + 1`` tokens."""
-    n = F.size("grams")
-    keep = n - F.ceil(n * F.lit(threshold) - F.lit(_EPS)) + 1
-    exploded = sets.select("grams", keep.alias("_keep"), F.explode("grams").alias("tok")).join(
-        freq, "tok", "left").withColumn("f", F.coalesce("f", F.lit(0)))
-    w = Window.partitionBy("grams").orderBy("f", "tok")
-    return exploded.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= F.col("_keep")).select(
-        "grams", "tok")
+def _distinct_sets(*frames: DataFrame) -> DataFrame:
+    """(sid, grams, n): each distinct trigram set once, with a numeric id.
 
-
-def _score(a: str, b: str):
-    inter = F.size(F.array_intersect(F.col(a), F.col(b)))
-    union = F.size(F.col(a)) + F.size(F.col(b)) - inter
-    return F.when(union == 0, F.lit(0.0)).otherwise(inter / union)
+    The ids are materialised in the shared checkpoint folder, so the later
+    joins carry 8-byte ids instead of whole arrays and every use of a set
+    sees the same id.
+    """
+    grams = frames[0].select("grams")
+    for f in frames[1:]:
+        grams = grams.unionByName(f.select("grams"))
+    checkpoint_dir(frames[0].sparkSession)
+    return grams.distinct().select(
+        F.monotonically_increasing_id().alias("sid"), "grams", F.size("grams").alias("n")).checkpoint()
 
 
 def _token_frequency(sets: DataFrame) -> DataFrame:
     return sets.select(F.explode("grams").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
 
 
-def _size_ok(a: str, b: str, threshold: float):
-    na, nb = F.size(a), F.size(b)
+def _prefix_tokens(sets: DataFrame, freq: DataFrame, threshold: float) -> DataFrame:
+    """(sid, n, tok) for the rarest ``|A| - ceil(t*|A|) + 1`` tokens of each set."""
+    keep = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(_EPS)) + 1
+    exploded = sets.select("sid", "n", keep.alias("_keep"), F.explode("grams").alias("tok")).join(
+        freq, "tok", "left").withColumn("f", F.coalesce("f", F.lit(0)))
+    w = Window.partitionBy("sid").orderBy("f", "tok")
+    return exploded.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= F.col("_keep")).select(
+        "sid", "n", "tok")
+
+
+def _size_ok(na, nb, threshold: float):
     return (nb >= na * F.lit(threshold) - F.lit(_EPS)) & (nb * F.lit(threshold) <= na + F.lit(_EPS))
 
 
+def _scored_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Exact Jaccard of candidate set pairs (a, b), kept when >= threshold."""
+    ga = sets.select(F.col("sid").alias("a"), F.col("grams").alias("ga"))
+    gb = sets.select(F.col("sid").alias("b"), F.col("grams").alias("gb"))
+    inter = F.size(F.array_intersect("ga", "gb"))
+    union = F.size("ga") + F.size("gb") - inter
+    sim = F.when(union == 0, F.lit(0.0)).otherwise(inter / union)
+    return pairs.join(ga, "a").join(gb, "b").select("a", "b", sim.alias("similarity")).filter(
+        F.col("similarity") >= F.lit(threshold))
+
+
 def title_similarity(books: DataFrame, probes: DataFrame, threshold: float = 0.3, k: int = 5,
                      probe_id: str = "probe_id", probe_text: str = "title") -> DataFrame:
     """Top ``k`` books per probe by trigram Jaccard similarity >= ``threshold``,
@@ -63,22 +82,17 @@ def title_similarity(books: DataFrame, probes: DataFrame, threshold: float = 0.3
         raise ValueError("threshold must be positive")
     book_sets = _sets(books, "book_id", "title")
     probe_sets = _sets(probes, probe_id, probe_text)
-    distinct_books = book_sets.select("grams").distinct()
-    distinct_probes = probe_sets.select("grams").distinct()
-    freq = _token_frequency(distinct_books)
-    bp = _prefix_tokens(distinct_books, freq, threshold).withColumnRenamed("grams", "bg")
-    pp = _prefix_tokens(distinct_probes, freq, threshold).withColumnRenamed("grams", "pg")
-    pairs = (
-        pp.join(bp, "tok").select("pg", "bg").distinct()
-        .filter(_size_ok("pg", "bg", threshold))
-        .withColumn("similarity", _score("pg", "bg"))
-        .filter(F.col("similarity") >= F.lit(threshold))
-    )
-    scored = (
-        probe_sets.withColumnRenamed("grams", "pg").withColumnRenamed("id", "probe_id")
-        .join(pairs, "pg")
-        .join(book_sets.withColumnRenamed("grams", "bg").withColumnRenamed("id", "book_id"), "bg")
-    )
+    sets = _distinct_sets(book_sets, probe_sets)
+    book_ids = book_sets.join(sets, "grams").select(F.col("id").alias("book_id"), F.col("sid").alias("b"))
+    probe_ids = probe_sets.join(sets, "grams").select(F.col("id").alias("probe_id"), F.col("sid").alias("a"))
+    freq = _token_frequency(sets.join(book_ids.select(F.col("b").alias("sid")).distinct(), "sid", "left_semi"))
+    pref = _prefix_tokens(sets, freq, threshold)
+    pp = pref.join(probe_ids.select(F.col("a").alias("sid")).distinct(), "sid", "left_semi").select(
+        F.col("sid").alias("a"), F.col("n").alias("na"), "tok")
+    bp = pref.join(book_ids.select(F.col("b").alias("sid")).distinct(), "sid", "left_semi").select(
+        F.col("sid").alias("b"), F.col("n").alias("nb"), "tok")
+    pairs = pp.join(bp, "tok").filter(_size_ok(F.col("na"), F.col("nb"), threshold)).select("a", "b").distinct()
+    scored = _scored_pairs(pairs, sets, threshold).join(probe_ids, "a").join(book_ids, "b")
     w = Window.partitionBy("probe_id").orderBy(F.col("similarity").desc(), F.col("book_id").asc())
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "probe_id", F.col("rank").cast("int").alias("rank"), "book_id", "similarity")
@@ -90,26 +104,23 @@ def duplicate_titles(books: DataFrame, threshold: float = 0.8) -> DataFrame:
     if threshold <= 0:
         raise ValueError("threshold must be positive")
     book_sets = _sets(books, "book_id", "title")
-    distinct_sets = book_sets.select("grams").distinct()
-    freq = _token_frequency(distinct_sets)
-    pref = _prefix_tokens(distinct_sets, freq, threshold)
-    a = pref.withColumnRenamed("grams", "ga")
-    b = pref.withColumnRenamed("grams", "gb")
+    sets = _distinct_sets(book_sets)
+    book_ids = book_sets.join(sets, "grams").select(F.col("id").alias("x"), "sid")
+    pref = _prefix_tokens(sets, _token_frequency(sets), threshold)
+    a = pref.select(F.col("sid").alias("a"), F.col("n").alias("na"), "tok")
+    b = pref.select(F.col("sid").alias("b"), F.col("n").alias("nb"), "tok")
     # Pairs of distinct sets meeting on a prefix token, each unordered pair once.
-    set_pairs = (
-        a.join(b, "tok").filter(F.col("ga") < F.col("gb")).select("ga", "gb").distinct()
-        .filter(_size_ok("ga", "gb", threshold))
-        .withColumn("similarity", _score("ga", "gb"))
-        .filter(F.col("similarity") >= F.lit(threshold))
-    )
-    # Books sharing one set: similarity 1 unless the set is empty.
-    sa = book_sets.select(F.col("grams").alias("ga"), F.col("id").alias("x"))
-    sb = book_sets.select(F.col("grams").alias("gb"), F.col("id").alias("y"))
-    across = set_pairs.join(sa, "ga").join(sb, "gb").select(
+    pairs = a.join(b, "tok").filter((F.col("a") < F.col("b")) & _size_ok(F.col("na"), F.col("nb"), threshold)) \
+        .select("a", "b").distinct()
+    set_pairs = _scored_pairs(pairs, sets, threshold)
+    xa = book_ids.select(F.col("sid").alias("a"), F.col("x"))
+    yb = book_ids.select(F.col("sid").alias("b"), F.col("x").alias("y"))
+    across = set_pairs.join(xa, "a").join(yb, "b").select(
         F.least("x", "y").alias("book_id_a"), F.greatest("x", "y").alias("book_id_b"), "similarity")
-    within = sa.filter(F.size("ga") > 0).join(sb.withColumnRenamed("gb", "ga"), "ga").filter(
-        F.col("x") < F.col("y")).select(
-        F.col("x").alias("book_id_a"), F.col("y").alias("book_id_b"), F.lit(1.0).alias("similarity"))
+    # Books sharing one non-empty set are identical: similarity 1.
+    nonempty = book_ids.join(sets.filter(F.col("n") > 0).select("sid"), "sid", "left_semi")
+    within = nonempty.alias("l").join(nonempty.alias("r"), "sid").filter(F.col("l.x") < F.col("r.x")).select(
+        F.col("l.x").alias("book_id_a"), F.col("r.x").alias("book_id_b"), F.lit(1.0).alias("similarity"))
     return across.unionByName(within)
 
 
