@@ -439,3 +439,18 @@ CHECK_NOT_NULL_SQL = " UNION ALL ".join(
         FROM {t} WHERE {c} IS NULL"""
     for t, k, cols in _REQUIRED for c in cols
 )
+
+INTEGRITY_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({q})" for q in (
+        CHECK_NOT_NULL_SQL, CHECK_PRIMARY_KEY_SQL, CHECK_UNIQUE_SQL, CHECK_UNIQUE_COLLATED_SQL,
+        CHECK_UNIQUE_EXPRESSION_SQL, CHECK_FOREIGN_KEYS_SQL, CHECK_PREDICATES_SQL, CHECK_ENUMS_SQL,
+        CHECK_TYPES_SQL, CHECK_JSON_SQL))
+
+AUDIT_CATALOG_SQL = (
+    "WITH declared(table_name, constraint_name) AS (VALUES "
+    + ", ".join(f"('{t}', '{c}')" for t, c in declared_constraints())
+    + "), v AS (" + INTEGRITY_VIOLATIONS_SQL + ") "
+    "SELECT d.table_name, d.constraint_name, count(v.table_name) AS violations FROM declared d "
+    "LEFT JOIN v ON v.table_name = d.table_name AND v.constraint_name = d.constraint_name "
+    "GROUP BY 1, 2"
+)

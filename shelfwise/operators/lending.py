@@ -101,7 +101,9 @@ def rebuild_inventory_counts(books: DataFrame, loans: DataFrame, now: dt.datetim
     when ``now`` is given.  All book columns are kept."""
     b = books.join(_open_per_book(loans), "book_id", "left")
     ol = F.coalesce(F.col("open_loans"), F.lit(0))
-    new = F.greatest(F.col("total_copies") - ol, F.lit(0)).cast("int")
+    # greatest() skips NULLs, so a NULL total must be kept NULL explicitly.
+    new = F.when(F.col("total_copies").isNotNull(),
+                 F.greatest(F.col("total_copies") - ol, F.lit(0))).cast("int")
     out = b.withColumn("_new", new).withColumn(
         "changed", ~F.col("_new").eqNullSafe(F.col("available_copies")))
     if now is not None:

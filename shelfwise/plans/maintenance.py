@@ -308,3 +308,85 @@ def nightly_close(loans: DataFrame, reservations: DataFrame, fines: DataFrame, a
     return u.groupBy().agg(
         F.max("lm").alias("loans_marked"), F.max("he").alias("holds_expired"),
         F.max("fc").alias("fines_created"), F.max("fa").alias("fines_amount"))
+
+
+# Reference SQL (DuckDB dialect) for the jobs' reports with their standard
+# parameters; tests compare the jobs with it.
+
+REBUILD_INVENTORY_COUNTS_SQL = """
+WITH o AS (SELECT book_id, count(*) AS n FROM loans WHERE return_date IS NULL GROUP BY book_id),
+b AS (SELECT book_id, available_copies AS old,
+             CAST(CASE WHEN total_copies IS NULL THEN NULL
+                       ELSE greatest(total_copies - coalesce(o.n, 0), 0) END AS INTEGER) AS new
+      FROM books LEFT JOIN o USING (book_id))
+SELECT book_id, new AS available_copies, new IS DISTINCT FROM old AS changed FROM b
+"""
+
+DELETE_MEMBERS_RESTRICT_SQL = """
+WITH req AS (SELECT member_id FROM members
+             WHERE lower(rtrim(status)) = 'expired' AND registration_date < DATE '2015-01-01'),
+refs AS (
+  SELECT member_id, 'loans' AS child_table FROM loans
+  UNION ALL SELECT member_id, 'reservations' FROM reservations
+  UNION ALL SELECT member_id, 'fines' FROM fines
+  UNION ALL SELECT member_id, 'payments' FROM payments
+  UNION ALL SELECT member_id, 'transaction_log' FROM transaction_log)
+SELECT member_id, child_table, count(*) AS child_rows FROM refs
+WHERE member_id IN (SELECT member_id FROM req) GROUP BY 1, 2
+"""
+
+DELETE_AUTHORS_CASCADE_SQL = """
+WITH req AS (SELECT author_id FROM authors WHERE birth_date IS NULL AND nationality IS NULL)
+SELECT 'authors' AS table_name, (SELECT count(*) FROM authors WHERE author_id IN (SELECT author_id FROM req))
+       AS rows_deleted
+UNION ALL
+SELECT 'book_authors', (SELECT count(*) FROM book_authors WHERE author_id IN (SELECT author_id FROM req))
+"""
+
+DELETE_FINES_SET_NULL_SQL = """
+WITH req AS (SELECT fine_id FROM fines WHERE lower(rtrim(status)) = 'waived')
+SELECT 'fines' AS table_name, (SELECT count(*) FROM fines WHERE fine_id IN (SELECT fine_id FROM req))
+       AS rows_deleted, CAST(0 AS BIGINT) AS rows_nulled
+UNION ALL
+SELECT 'payments', 0, (SELECT count(*) FROM payments WHERE fine_id IN (SELECT fine_id FROM req))
+"""
+
+REKEY_CATEGORIES_SQL = """
+WITH leaves AS (SELECT DISTINCT category_id FROM categories WHERE category_id IS NOT NULL
+                AND category_id NOT IN (SELECT parent_category_id FROM categories
+                                        WHERE parent_category_id IS NOT NULL)),
+clash AS (SELECT 1 FROM leaves l JOIN categories c ON c.category_id = l.category_id + 10000
+          WHERE c.category_id NOT IN (SELECT category_id FROM leaves))
+SELECT * FROM (
+  SELECT 'categories' AS table_name,
+         (SELECT count(*) FROM categories WHERE category_id IN (SELECT category_id FROM leaves)) AS rows_changed
+  UNION ALL
+  SELECT 'books', (SELECT count(*) FROM books WHERE category_id IN (SELECT category_id FROM leaves)))
+WHERE NOT EXISTS (SELECT * FROM clash)
+"""
+
+NIGHTLY_CLOSE_SQL = """
+WITH fresh AS (
+  SELECT (coalesce(return_date, DATE '2025-01-01') - due_date) * 0.25 AS amount FROM loans
+  WHERE coalesce(lower(rtrim(status)), '') <> 'lost' AND coalesce(return_date, DATE '2025-01-01') > due_date
+    AND loan_id NOT IN (SELECT loan_id FROM fines WHERE loan_id IS NOT NULL))
+SELECT (SELECT count(*) FROM loans WHERE lower(rtrim(status)) = 'active' AND due_date < DATE '2025-01-01')
+         AS loans_marked,
+       (SELECT count(*) FROM reservations WHERE lower(rtrim(status)) = 'active'
+          AND expiry_date < DATE '2025-01-01') AS holds_expired,
+       (SELECT count(*) FROM fresh) AS fines_created,
+       (SELECT CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) FROM fresh) AS fines_amount
+"""
+
+PUBLISH_CATALOG_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {lv} AS load_order, count(*) AS row_count FROM {t}"
+    for t, lv in [("categories", 1), ("staff", 1), ("members", 1), ("authors", 1), ("books", 2),
+                  ("book_authors", 3), ("copies", 3), ("loans", 4), ("reservations", 4), ("fines", 5),
+                  ("payments", 6), ("transaction_log", 3)]
+)
+
+PUBLISH_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, count(*) AS rows FROM ({sql})"
+    for name, sql in [("available_books", reports.AVAILABLE_BOOKS_SQL), ("overdue_books", reports.OVERDUE_BOOKS_SQL),
+                      ("member_loan_totals", reports.MEMBER_LOAN_TOTALS_SQL)]
+)
