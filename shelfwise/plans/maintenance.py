@@ -390,3 +390,31 @@ PUBLISH_REPORTS_SQL = " UNION ALL ".join(
     for name, sql in [("available_books", reports.AVAILABLE_BOOKS_SQL), ("overdue_books", reports.OVERDUE_BOOKS_SQL),
                       ("member_loan_totals", reports.MEMBER_LOAN_TOTALS_SQL)]
 )
+
+
+def _row_rule_failure_sql() -> dict[str, str]:
+    """Per table, a DuckDB boolean that is true when a row breaks a row rule."""
+    from shelfwise.operators import checks as c
+
+    conds: dict[str, list[str]] = {}
+    for t, _, cols in c._REQUIRED:
+        conds.setdefault(t, []).extend(f"{col} IS NULL" for col in cols)
+    for t, _, col, labels in c._ENUMS:
+        conds.setdefault(t, []).append(
+            f"({col} IS NOT NULL AND lower(strip_accents(rtrim({col}))) NOT IN ({labels}))")
+    for t, _, col, n in c._LENGTHS:
+        conds.setdefault(t, []).append(f"coalesce(length({col}) > {n}, false)")
+    conds["books"].append("coalesce(NOT (available_copies >= 0), false)")
+    conds["loans"].append("coalesce(NOT (return_date IS NOT NULL OR renewal_count >= 0), false)")
+    conds["fines"].append("coalesce(NOT (amount > 0), false)")
+    conds["payments"].append("coalesce(NOT (amount_cents > 0), false)")
+    conds["payments"].append("coalesce(NOT (method IN ('cash', 'card', 'online')), false)")
+    conds["transaction_log"].append("(details IS NOT NULL AND NOT coalesce(json_valid(details), false))")
+    return {t: " OR ".join(v) for t, v in conds.items()}
+
+
+LOAD_SNAPSHOT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS rows_read, count(*) FILTER (WHERE NOT ({cond})) AS rows_accepted,
+               count(*) FILTER (WHERE {cond}) AS rows_quarantined FROM {t}"""
+    for t, cond in _row_rule_failure_sql().items()
+)
