@@ -171,51 +171,6 @@ def hold_candidates(reservations: DataFrame, copies: DataFrame, loans: DataFrame
 _ALLOC_SCHEMA = "reservation_id long, copy_id long"
 
 
-def _allocate_pools(rows: pd.DataFrame) -> pd.DataFrame:
-    """Greedy allocation for every pool in one bucket, in a single pass.
-
-    ``rows`` mixes free copies (``kind == 'c'``) and candidate holds
-    (``kind == 'h'``) of several pools.  Sorted by pool, then copies before
-    holds, copies by id and holds by (book, queue position), each pool is
-    settled as its rows stream by.
-    """
-    if rows.empty:
-        return pd.DataFrame({"reservation_id": pd.Series([], dtype="int64"),
-                             "copy_id": pd.Series([], dtype="int64")})
-    is_hold = (rows["kind"] == "h").to_numpy()
-    copy = rows["copy_id"].fillna(-1).astype("int64").to_numpy()
-    order = np.lexsort((rows["queue_position"].fillna(0).to_numpy(), rows["book_id"].fillna(0).to_numpy(),
-                        np.where(is_hold, 0, copy), is_hold, rows["pool"].to_numpy()))
-    pool_col = rows["pool"].to_numpy()[order]
-    hold = is_hold[order]
-    copy = copy[order]
-    rid = rows["reservation_id"].fillna(-1).astype("int64").to_numpy()[order]
-    out_r: list[int] = []
-    out_c: list[int] = []
-    current = None
-    free: list[int] = []
-    taken: set[int] = set()
-    nxt = 0
-    for j in range(len(order)):
-        if pool_col[j] != current:
-            current, free, taken, nxt = pool_col[j], [], set(), 0
-        if not hold[j]:
-            free.append(int(copy[j]))
-        elif copy[j] < 0:
-            while nxt < len(free) and free[nxt] in taken:
-                nxt += 1
-            if nxt < len(free):
-                taken.add(free[nxt])
-                out_r.append(int(rid[j]))
-                out_c.append(free[nxt])
-        elif int(copy[j]) not in taken:
-            taken.add(int(copy[j]))
-            out_r.append(int(rid[j]))
-            out_c.append(int(copy[j]))
-    return pd.DataFrame({"reservation_id": pd.Series(out_r, dtype="int64"),
-                         "copy_id": pd.Series(out_c, dtype="int64")})
-
-
 def allocate_holds(reservations: DataFrame, copies: DataFrame, loans: DataFrame,
                    buckets: int | None = None) -> DataFrame:
     """Assign free copies to waiting holds, each copy at most once.
@@ -253,7 +208,54 @@ def allocate_holds(reservations: DataFrame, copies: DataFrame, loans: DataFrame,
                         F.lit(None).cast("long").alias("book_id"), F.lit(None).cast("long").alias("queue_position"),
                         "copy_id", F.lit("c").alias("kind"))
     rows = holds.unionByName(pools).withColumn("_bucket", F.pmod(F.xxhash64("pool"), F.lit(n)))
-    return rows.groupBy("_bucket").applyInPandas(_allocate_pools, _ALLOC_SCHEMA)
+
+    # Defined here so it travels to the workers by value, needing only
+    # numpy and pandas there.
+    def allocate_pools(rows: pd.DataFrame) -> pd.DataFrame:
+        """Greedy allocation for every pool in one bucket, in a single pass.
+
+        ``rows`` mixes free copies (``kind == 'c'``) and candidate holds
+        (``kind == 'h'``) of several pools.  Sorted by pool, then copies before
+        holds, copies by id and holds by (book, queue position), each pool is
+        settled as its rows stream by.
+        """
+        if rows.empty:
+            return pd.DataFrame({"reservation_id": pd.Series([], dtype="int64"),
+                                 "copy_id": pd.Series([], dtype="int64")})
+        is_hold = (rows["kind"] == "h").to_numpy()
+        copy = rows["copy_id"].fillna(-1).astype("int64").to_numpy()
+        order = np.lexsort((rows["queue_position"].fillna(0).to_numpy(), rows["book_id"].fillna(0).to_numpy(),
+                            np.where(is_hold, 0, copy), is_hold, rows["pool"].to_numpy()))
+        pool_col = rows["pool"].to_numpy()[order]
+        hold = is_hold[order]
+        copy = copy[order]
+        rid = rows["reservation_id"].fillna(-1).astype("int64").to_numpy()[order]
+        out_r: list[int] = []
+        out_c: list[int] = []
+        current = None
+        free: list[int] = []
+        taken: set[int] = set()
+        nxt = 0
+        for j in range(len(order)):
+            if pool_col[j] != current:
+                current, free, taken, nxt = pool_col[j], [], set(), 0
+            if not hold[j]:
+                free.append(int(copy[j]))
+            elif copy[j] < 0:
+                while nxt < len(free) and free[nxt] in taken:
+                    nxt += 1
+                if nxt < len(free):
+                    taken.add(free[nxt])
+                    out_r.append(int(rid[j]))
+                    out_c.append(free[nxt])
+            elif int(copy[j]) not in taken:
+                taken.add(int(copy[j]))
+                out_r.append(int(rid[j]))
+                out_c.append(int(copy[j]))
+        return pd.DataFrame({"reservation_id": pd.Series(out_r, dtype="int64"),
+                             "copy_id": pd.Series(out_c, dtype="int64")})
+
+    return rows.groupBy("_bucket").applyInPandas(allocate_pools, _ALLOC_SCHEMA)
 
 
 # Reference SQL (DuckDB dialect) with as_of 2025-01-01 and a daily rate of
