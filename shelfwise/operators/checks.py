@@ -159,26 +159,52 @@ def check_unique_expression(reservations: DataFrame, spec: TableSpec | None = No
     return _colliding(reservations, spec, "unique:member_target", v, v)
 
 
+def _references(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
+    """Every non-NULL reference of every child table as
+    (table_name, constraint_name, row_key, parent, ref), one scan per table."""
+    parts = []
+    for spec in specs:
+        if spec.name not in tables or not spec.foreign_keys:
+            continue
+        refs = F.filter(F.array(*[
+            F.struct(F.lit(f"foreign_key:{fk.column}").alias("constraint_name"), F.lit(fk.parent).alias("parent"),
+                     F.col(fk.column).cast("long").alias("ref"))
+            for fk in spec.foreign_keys if fk.parent in tables]), lambda r: r["ref"].isNotNull())
+        parts.append(tables[spec.name].select(
+            F.lit(spec.name).alias("table_name"), key_text(list(spec.key)).alias("row_key"), F.explode(refs).alias("r"))
+            .select("table_name", "r.constraint_name", "row_key", "r.parent", "r.ref"))
+    return _union_all(parts)
+
+
+def _parent_keys(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
+    """(parent, ref) for every key of every referenced table, de-duplicated
+    map-side."""
+    parents = sorted({(fk.parent, fk.parent_column) for s in specs if s.name in tables
+                      for fk in s.foreign_keys if fk.parent in tables})
+    return _union_all([tables[p].select(F.lit(p).alias("parent"), F.col(c).cast("long").alias("ref"))
+                       for p, c in parents]).distinct()
+
+
+def orphan_references(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec] | None = None) -> DataFrame:
+    """(table_name, constraint_name, row_key, parent, ref) for references with
+    no parent row.  All references of all tables meet all parent keys in one
+    anti-join on (parent table, key), however many references are declared."""
+    specs = list(specs or TABLES.values())
+    return _references(tables, specs).join(_parent_keys(tables, specs), ["parent", "ref"], "left_anti")
+
+
 def check_foreign_keys(tables: Mapping[str, DataFrame],
                        specs: Iterable[TableSpec] | None = None) -> DataFrame:
     """Non-NULL references with no parent row, the self-reference included."""
-    parts = []
-    for spec in specs or TABLES.values():
-        if spec.name not in tables:
-            continue
-        child = tables[spec.name]
-        for fk in spec.foreign_keys:
-            parent_keys = tables[fk.parent].select(F.col(fk.parent_column).alias("_ref"))
-            orphans = (
-                child.filter(F.col(fk.column).isNotNull())
-                .select(key_text(list(spec.key)).alias("row_key"), F.col(fk.column).alias("_ref"))
-                .join(parent_keys, "_ref", "left_anti")
-            )
-            parts.append(orphans.select(
-                F.lit(spec.name).alias("table_name"),
-                F.lit(f"foreign_key:{fk.column}").alias("constraint_name"),
-                "row_key", F.col("_ref").cast("string").alias("value")))
-    return _union(parts, None, tables)
+    return orphan_references(tables, specs).select(
+        "table_name", "constraint_name", "row_key", F.col("ref").cast("string").alias("value"))
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _union(parts: list[DataFrame], like: DataFrame | None, tables: Mapping | None = None) -> DataFrame:
@@ -228,22 +254,81 @@ def all_json(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _for_tables(tables, check_json, [n for n, s in TABLES.items() if s.json_columns])
 
 
+def exact_key_rules(spec: TableSpec) -> list[tuple[str, Column, Column]]:
+    """(constraint_name, group key, reported value) of every exactly-compared
+    key rule of a table: the primary key, unique columns, and the member and
+    target of a hold."""
+    k = key_text(list(spec.key))
+    rules = [("primary_key", k, k)]
+    rules += [(f"unique:{c}", F.col(c).cast("string"), F.col(c).cast("string")) for c in spec.unique]
+    if spec.name == "reservations":
+        rules.append(("unique:member_target", hold_target(), hold_target()))
+    return rules
+
+
+def _keyed(df: DataFrame, spec: TableSpec) -> DataFrame:
+    entries = F.filter(F.array(*[
+        F.struct(F.lit(name).alias("constraint_name"), g.alias("g"), v.alias("value"))
+        for name, g, v in exact_key_rules(spec)]), lambda e: e["g"].isNotNull())
+    return df.select(key_text(list(spec.key)).alias("row_key"), F.explode(entries).alias("e")).select(
+        "e.constraint_name", "e.g", "row_key", "e.value")
+
+
+def key_collisions(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Violations of all exactly-compared key rules of a table, found with
+    one aggregation over (rule, key) and one semi-join back."""
+    keyed = _keyed(df, spec)
+    dup = keyed.groupBy("constraint_name", "g").agg(F.count(F.lit(1)).alias("_n")).filter(
+        F.col("_n") > 1).select("constraint_name", "g")
+    return keyed.join(dup, ["constraint_name", "g"], "left_semi").select(
+        F.lit(spec.name).alias("table_name"), "constraint_name", "row_key", "value")
+
+
 def integrity_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every row-level violation of every declared rule, repeats kept.
 
-    Row rules of a table are evaluated in one pass; keys, unique values and
-    references each add one aggregation or anti-join.
+    Per table, row rules take one pass and exact key rules one aggregation;
+    each case-insensitive unique column adds one aggregation, and all
+    references together take a single anti-join.
     """
     parts = [row_violations(tables[n], TABLES[n]) for n in TABLES if n in tables]
-    parts += [check_primary_key(tables[n], TABLES[n]) for n in TABLES if n in tables]
-    parts += [check_unique(tables[n], s) for n, s in TABLES.items() if s.unique and n in tables]
+    parts += [key_collisions(tables[n], TABLES[n]) for n in TABLES if n in tables]
     parts += [check_unique_collated(tables[n], s) for n, s in TABLES.items() if s.unique_ci and n in tables]
-    if "reservations" in tables:
-        parts.append(check_unique_expression(tables["reservations"]))
     parts.append(check_foreign_keys(tables))
     return _union(parts, None, tables)
 
 
+def violation_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, constraint_name, violations) for constraints with at
+    least one violation, without materialising the violating rows: row rules
+    are summed in one aggregation per table, key rules sum the sizes of
+    colliding groups, references count the anti-join."""
+    parts = []
+    for n in TABLES:
+        if n not in tables:
+            continue
+        spec, df = TABLES[n], tables[n]
+        entries = rule_entries(spec)
+        if entries:
+            sums = df.agg(*[F.sum(F.when(bad, 1).otherwise(0)).alias(f"_c{i}") for i, (_, bad, _) in enumerate(entries)])
+            parts.append(sums.select(F.explode(F.array(*[
+                F.struct(F.lit(name).alias("constraint_name"), F.col(f"_c{i}").cast("long").alias("violations"))
+                for i, (name, _, _) in enumerate(entries)])).alias("e")).select(
+                F.lit(n).alias("table_name"), "e.constraint_name", "e.violations"))
+        groups = _keyed(df, spec).groupBy("constraint_name", "g").agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(groups.filter(F.col("_n") > 1).groupBy("constraint_name").agg(
+            F.sum("_n").alias("violations")).select(F.lit(n).alias("table_name"), "constraint_name", "violations"))
+        for c in spec.unique_ci:
+            g = df.select(collated(c).alias("_g")).filter(F.col("_g").isNotNull()).groupBy("_g").agg(
+                F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+            parts.append(g.agg(F.sum("_n").alias("violations")).select(
+                F.lit(n).alias("table_name"), F.lit(f"unique_ci:{c}").alias("constraint_name"), "violations"))
+    parts.append(orphan_references(tables).groupBy("table_name", "constraint_name").agg(
+        F.count(F.lit(1)).alias("violations")))
+    return _union_all([p.select("table_name", "constraint_name", F.col("violations").cast("long"))
+                       for p in parts]).filter(F.col("violations") > 0)
+
+
 def declared_constraints(specs: Iterable[TableSpec] | None = None) -> list[tuple[str, str]]:
     """Every (table_name, constraint_name) the checks can report."""
     out = []
@@ -267,8 +352,7 @@ def audit_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     names = [s for s in TABLES.values() if s.name in tables]
     declared = spark.createDataFrame(declared_constraints(names), "table_name string, constraint_name string")
-    counts = integrity_violations(tables).groupBy("table_name", "constraint_name").agg(
-        F.count(F.lit(1)).alias("violations"))
+    counts = violation_counts(tables)
     return declared.join(counts, ["table_name", "constraint_name"], "left").select(
         "table_name", "constraint_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
 

@@ -366,3 +366,25 @@ def test_loan_duration_quantiles_are_within_rank_error(spark):
             assert v in durs
             assert sum(x <= v for x in durs) >= (q - 0.01) * len(durs)
             assert sum(x < v for x in durs) <= (q + 0.01) * len(durs)
+
+
+# --- typed loading from text files ------------------------------------------------------------
+
+def test_load_typed_splits_rows_that_do_not_convert(spark):
+    import tempfile
+    from shelfwise.sources.tables import load_typed
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/fines_csv"
+    # Made-up fine rows; two are deliberately malformed.
+    spark.createDataFrame(
+        [("1", "7", "", "2.50", "late", "2024-01-02", None, "unpaid"),
+         ("2", "x7", "", "1.00", "late", "2024-01-02", None, "paid"),
+         ("3", "8", "12", "abc", "lost", "2024-13-40", None, None)],
+        "fine_id string, member_id string, loan_id string, amount string, reason string, fine_date string, "
+        "paid_date string, status string").write.option("header", True).csv(folder)
+    typed, rejected = load_typed(spark, spec("fines"), folder, "csv", header="true")
+    assert [f.dataType.simpleString() for f in typed.schema.fields][:4] == ["bigint", "bigint", "bigint",
+                                                                          "decimal(10,2)"]
+    assert rows(typed.select("fine_id", "member_id", "amount")) == [(1, 7, "2.50")]
+    bad = {r["fine_id"]: sorted(r["failed_columns"]) for r in rejected.collect()}
+    assert bad == {"2": ["member_id"], "3": ["amount", "fine_date"]}
