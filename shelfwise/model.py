@@ -10,7 +10,7 @@ Only metadata lives here; no rows ever pass through the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import (
-    collated, label_is, month_start, tidy_label, utc_date, utc_month,
+    collated, json_is_valid, label_is, tidy_label, utc_date, utc_month,
 )
 
 
@@ -187,8 +187,6 @@ def log_payload(log: DataFrame) -> DataFrame:
     last value); a field is NULL when the text is not a valid JSON object,
     lacks the key, or holds a value of another JSON type.
     """
-    from shelfwise.functions.columns import json_is_valid
-
     d = F.col("details")
     is_obj = json_is_valid(d) & F.ltrim(d).startswith("{")
     parsed = F.when(is_obj, F.from_json(d, "loan_id variant, channel variant, amount_cents variant"))

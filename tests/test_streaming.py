@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from conftest import rows
-from shelfwise.model import spec
 from shelfwise.operators import lookups
 from shelfwise.sources.tables import read_table
 from shelfwise.streaming import log_stream
@@ -38,8 +38,7 @@ def test_log_activity_survives_restart(spark, sf001):
     _run_in_two_legs(log_stream.start_log_activity, spark, src, "transaction_log", f"{scratch}/out", f"{scratch}/ck")
     got = rows(spark.read.parquet(f"{scratch}/out"))
     log = read_table(spark, sf001, "transaction_log").filter(F.col("transaction_date").isNotNull())
-    want = rows(lookups.log_activity(log, __import__("datetime").datetime(1900, 1, 1),
-                                     __import__("datetime").datetime(2100, 1, 1)))
+    want = rows(lookups.log_activity(log, dt.datetime(1900, 1, 1), dt.datetime(2100, 1, 1)))
     assert got == want
 
 
