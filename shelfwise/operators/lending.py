@@ -258,6 +258,24 @@ def allocate_holds(reservations: DataFrame, copies: DataFrame, loans: DataFrame,
     return rows.groupBy("_bucket").applyInPandas(allocate_pools, _ALLOC_SCHEMA)
 
 
+def fine_aging(fines: DataFrame, as_of: dt.date) -> DataFrame:
+    """Unpaid fines per member by age on ``as_of``, in cents: 0-30, 31-90,
+    91-365 and over 365 days since ``fine_date`` (fines dated after
+    ``as_of`` count as 0 days old).  One row per member with an unpaid fine;
+    fines are summed map-side per member."""
+    age = F.greatest(F.datediff(F.lit(as_of), F.col("fine_date")), F.lit(0))
+    cents = (F.col("amount") * 100).cast("bigint")
+
+    def bucket(lo, hi):
+        cond = (age >= lo) if hi is None else ((age >= lo) & (age <= hi))
+        return F.coalesce(F.sum(F.when(cond, cents)), F.lit(0)).cast("bigint")
+
+    return fines.filter(label_is("status", "unpaid") & F.col("fine_date").isNotNull()).groupBy("member_id").agg(
+        bucket(0, 30).alias("cents_0_30"), bucket(31, 90).alias("cents_31_90"),
+        bucket(91, 365).alias("cents_91_365"), bucket(366, None).alias("cents_over_365"),
+        F.count(F.lit(1)).alias("unpaid_fines"))
+
+
 # Reference SQL (DuckDB dialect) with as_of 2025-01-01 and a daily rate of
 # 0.25; tests compare the operators with it.
 
@@ -327,3 +345,16 @@ SELECT h.reservation_id, f.copy_id FROM h JOIN (SELECT DISTINCT copy_id FROM fre
 UNION ALL
 SELECT h.reservation_id, f.copy_id FROM h JOIN free f ON f.book_id = h.book_id WHERE h.copy_id IS NULL
 """
+
+FINE_AGING_SQL = """
+WITH f AS (SELECT member_id, CAST(amount * 100 AS BIGINT) AS c,
+                  greatest(DATE '2025-01-01' - fine_date, 0) AS age
+           FROM fines WHERE lower(rtrim(status)) = 'unpaid' AND fine_date IS NOT NULL)
+SELECT member_id,
+       CAST(coalesce(sum(c) FILTER (WHERE age <= 30), 0) AS BIGINT) AS cents_0_30,
+       CAST(coalesce(sum(c) FILTER (WHERE age BETWEEN 31 AND 90), 0) AS BIGINT) AS cents_31_90,
+       CAST(coalesce(sum(c) FILTER (WHERE age BETWEEN 91 AND 365), 0) AS BIGINT) AS cents_91_365,
+       CAST(coalesce(sum(c) FILTER (WHERE age > 365), 0) AS BIGINT) AS cents_over_365,
+       count(*) AS unpaid_fines
+FROM f GROUP BY member_id
+"""

@@ -201,6 +201,10 @@ def assess_fines(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
     return lending.assess_fines(t["loans"], t["fines"], as_of, daily_rate)
 
 
+def fine_aging(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return lending.fine_aging(Tables(spark, tables_dir)["fines"], as_of)
+
+
 def fine_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return lending.fine_balances(t["fines"], t["payments"])
