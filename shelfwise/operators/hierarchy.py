@@ -2,8 +2,8 @@
 
 Categories form an adjacency list (each row names its parent).  The closure
 is computed by path doubling: after round ``i`` every category knows all its
-ancestors up to distance ``2**i`` and its ancestor at exactly that distance,
-so a hierarchy of depth ``d`` needs about ``log2(d)`` rounds of two joins.
+ancestors up to distance ``2**i``, so a hierarchy of depth ``d`` needs about
+``log2(d)`` rounds of one join and one aggregation.
 Each round is checkpointed to the shared checkpoint folder to keep lineage
 short.  Parent cycles are legal in the raw data; the rounds stop as soon as
 no new (category, ancestor) pair appears, which always happens because each
@@ -35,23 +35,20 @@ def category_closure(categories: DataFrame, max_rounds: int = 64) -> DataFrame:
         .distinct()
         .withColumn("d", F.lit(1))
     )
-    reach = edges.checkpoint()          # (c, a, d): ancestors within k steps, d >= 1
-    jump = edges.select("c", "a").checkpoint()  # (c, a): ancestor at exactly k steps
+    reach = edges.checkpoint()          # (c, a, d): ancestors within k steps, fewest steps d >= 1
     k = 1
     size = reach.count()
     for _ in range(max_rounds):
         if size == 0:
             break
-        further = (
-            jump.alias("j").join(reach.alias("r"), F.col("j.a") == F.col("r.c"))
-            .select(F.col("j.c").alias("c"), F.col("r.a").alias("a"), (F.col("r.d") + k).alias("d"))
-        )
+        # The ancestor at exactly k steps is the pair with d == k: on a walk
+        # that has not closed a cycle it is seen there first; on one that has,
+        # every ancestor is already known and nothing is lost.
+        frontier = reach.filter(F.col("d") == k).select("c", F.col("a").alias("m"))
+        further = frontier.join(reach.withColumnRenamed("c", "m"), "m").select(
+            "c", "a", (F.col("d") + k).alias("d"))
         grown = reach.unionByName(further).groupBy("c", "a").agg(F.min("d").alias("d")).checkpoint()
         new_size = grown.count()
-        jump = (
-            jump.alias("x").join(jump.alias("y"), F.col("x.a") == F.col("y.c"))
-            .select(F.col("x.c").alias("c"), F.col("y.a").alias("a")).checkpoint()
-        )
         k *= 2
         reach = grown
         if new_size == size:
