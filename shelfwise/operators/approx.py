@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_borrowers_approx(loans: DataFrame, rsd: float = 0.005) -> DataFrame:
+def distinct_borrowers_approx(loans: DataFrame, rsd: float = 0.007) -> DataFrame:
     """Estimated distinct borrowers per calendar month (HyperLogLog++ with
     relative standard deviation ``rsd``; the set of months is exact)."""
     return loans.filter(F.col("loan_date").isNotNull()).groupBy(F.trunc("loan_date", "month").alias("month")).agg(

@@ -159,40 +159,33 @@ def check_unique_expression(reservations: DataFrame, spec: TableSpec | None = No
     return _colliding(reservations, spec, "unique:member_target", v, v)
 
 
-def _references(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
-    """Every non-NULL reference of every child table as
-    (table_name, constraint_name, row_key, parent, ref), one scan per table."""
+def orphan_references(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec] | None = None) -> DataFrame:
+    """(table_name, constraint_name, row_key, ref) for references with no
+    parent row.
+
+    Each reference is its own anti-join, so adaptive execution can broadcast
+    the parent keys when the measured parent is small (staff, categories)
+    and fall back to a shuffle join, with skewed partitions split, when it
+    is large (members, books, loans).
+    """
     parts = []
-    for spec in specs:
-        if spec.name not in tables or not spec.foreign_keys:
+    for spec in specs or TABLES.values():
+        if spec.name not in tables:
             continue
-        refs = F.filter(F.array(*[
-            F.struct(F.lit(f"foreign_key:{fk.column}").alias("constraint_name"), F.lit(fk.parent).alias("parent"),
-                     F.col(fk.column).cast("long").alias("ref"))
-            for fk in spec.foreign_keys if fk.parent in tables]), lambda r: r["ref"].isNotNull())
-        parts.append(tables[spec.name].select(
-            F.lit(spec.name).alias("table_name"), key_text(list(spec.key)).alias("row_key"), F.explode(refs).alias("r"))
-            .select("table_name", "r.constraint_name", "row_key", "r.parent", "r.ref"))
+        child = tables[spec.name]
+        for fk in spec.foreign_keys:
+            if fk.parent not in tables:
+                continue
+            parent_keys = tables[fk.parent].select(F.col(fk.parent_column).alias("ref"))
+            parts.append(
+                child.filter(F.col(fk.column).isNotNull())
+                .select(key_text(list(spec.key)).alias("row_key"), F.col(fk.column).alias("ref"))
+                .join(parent_keys, "ref", "left_anti")
+                .select(F.lit(spec.name).alias("table_name"),
+                        F.lit(f"foreign_key:{fk.column}").alias("constraint_name"), "row_key", "ref"))
     return _union_all(parts)
 
 
-def _parent_keys(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
-    """(parent, ref) for every key of every referenced table, de-duplicated
-    map-side."""
-    parents = sorted({(fk.parent, fk.parent_column) for s in specs if s.name in tables
-                      for fk in s.foreign_keys if fk.parent in tables})
-    return _union_all([tables[p].select(F.lit(p).alias("parent"), F.col(c).cast("long").alias("ref"))
-                       for p, c in parents]).distinct()
-
-
-def orphan_references(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec] | None = None) -> DataFrame:
-    """(table_name, constraint_name, row_key, parent, ref) for references with
-    no parent row.  All references of all tables meet all parent keys in one
-    anti-join on (parent table, key), however many references are declared."""
-    specs = list(specs or TABLES.values())
-    return _references(tables, specs).join(_parent_keys(tables, specs), ["parent", "ref"], "left_anti")
-
-
 def check_foreign_keys(tables: Mapping[str, DataFrame],
                        specs: Iterable[TableSpec] | None = None) -> DataFrame:
     """Non-NULL references with no parent row, the self-reference included."""
@@ -289,7 +282,7 @@ def integrity_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Per table, row rules take one pass and exact key rules one aggregation;
     each case-insensitive unique column adds one aggregation, and all
-    references together take a single anti-join.
+    reference adds one anti-join.
     """
     parts = [row_violations(tables[n], TABLES[n]) for n in TABLES if n in tables]
     parts += [key_collisions(tables[n], TABLES[n]) for n in TABLES if n in tables]
