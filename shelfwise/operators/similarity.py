@@ -45,18 +45,35 @@ def _distinct_sets(*frames: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("sid"), "grams", F.size("grams").alias("n")).checkpoint()
 
 
+def _set_ids(owners: DataFrame, sets: DataFrame, id_name: str, sid_name: str) -> DataFrame:
+    """(id, sid) for every owner of a trigram set, materialised once so the
+    trigram arrays are computed and matched a single time."""
+    return owners.join(sets.select("grams", "sid"), "grams").select(
+        F.col("id").alias(id_name), F.col("sid").alias(sid_name)).checkpoint()
+
+
 def _token_frequency(sets: DataFrame) -> DataFrame:
     return sets.select(F.explode("grams").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
 
 
+def _ranked_tokens(sets: DataFrame, freq: DataFrame) -> DataFrame:
+    """(sid, n, tok, r): each set's tokens ranked from rarest (r = 1) to most
+    common, ties by token, under one global order."""
+    exploded = sets.select("sid", "n", F.explode("grams").alias("tok")).join(freq, "tok", "left").withColumn(
+        "f", F.coalesce("f", F.lit(0)))
+    w = Window.partitionBy("sid").orderBy("f", "tok")
+    return exploded.withColumn("r", F.row_number().over(w)).select("sid", "n", "tok", "r")
+
+
+def _prefix_length(share: float):
+    """``n - ceil(share * n) + 1``: tokens to keep so that two sets sharing at
+    least ``share * n`` tokens must meet in the kept ones."""
+    return F.col("n") - F.ceil(F.col("n") * F.lit(share) - F.lit(_EPS)) + 1
+
+
 def _prefix_tokens(sets: DataFrame, freq: DataFrame, threshold: float) -> DataFrame:
     """(sid, n, tok) for the rarest ``|A| - ceil(t*|A|) + 1`` tokens of each set."""
-    keep = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(_EPS)) + 1
-    exploded = sets.select("sid", "n", keep.alias("_keep"), F.explode("grams").alias("tok")).join(
-        freq, "tok", "left").withColumn("f", F.coalesce("f", F.lit(0)))
-    w = Window.partitionBy("sid").orderBy("f", "tok")
-    return exploded.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= F.col("_keep")).select(
-        "sid", "n", "tok")
+    return _ranked_tokens(sets, freq).filter(F.col("r") <= _prefix_length(threshold)).select("sid", "n", "tok")
 
 
 def _size_ok(na, nb, threshold: float):
@@ -80,11 +97,12 @@ def title_similarity(books: DataFrame, probes: DataFrame, threshold: float = 0.3
     ranked by similarity descending then ``book_id``."""
     if threshold <= 0:
         raise ValueError("threshold must be positive")
-    book_sets = _sets(books, "book_id", "title")
-    probe_sets = _sets(probes, probe_id, probe_text)
+    checkpoint_dir(books.sparkSession)
+    book_sets = _sets(books, "book_id", "title").checkpoint()
+    probe_sets = _sets(probes, probe_id, probe_text).checkpoint()
     sets = _distinct_sets(book_sets, probe_sets)
-    book_ids = book_sets.join(sets, "grams").select(F.col("id").alias("book_id"), F.col("sid").alias("b"))
-    probe_ids = probe_sets.join(sets, "grams").select(F.col("id").alias("probe_id"), F.col("sid").alias("a"))
+    book_ids = _set_ids(book_sets, sets, "book_id", "b")
+    probe_ids = _set_ids(probe_sets, sets, "probe_id", "a")
     freq = _token_frequency(sets.join(book_ids.select(F.col("b").alias("sid")).distinct(), "sid", "left_semi"))
     pref = _prefix_tokens(sets, freq, threshold)
     pp = pref.join(probe_ids.select(F.col("a").alias("sid")).distinct(), "sid", "left_semi").select(
@@ -103,14 +121,21 @@ def duplicate_titles(books: DataFrame, threshold: float = 0.8) -> DataFrame:
     trigram similarity >= ``threshold``."""
     if threshold <= 0:
         raise ValueError("threshold must be positive")
-    book_sets = _sets(books, "book_id", "title")
+    checkpoint_dir(books.sparkSession)
+    book_sets = _sets(books, "book_id", "title").checkpoint()
     sets = _distinct_sets(book_sets)
-    book_ids = book_sets.join(sets, "grams").select(F.col("id").alias("x"), "sid")
-    pref = _prefix_tokens(sets, _token_frequency(sets), threshold)
-    a = pref.select(F.col("sid").alias("a"), F.col("n").alias("na"), "tok")
-    b = pref.select(F.col("sid").alias("b"), F.col("n").alias("nb"), "tok")
-    # Pairs of distinct sets meeting on a prefix token, each unordered pair once.
-    pairs = a.join(b, "tok").filter((F.col("a") < F.col("b")) & _size_ok(F.col("na"), F.col("nb"), threshold)) \
+    book_ids = _set_ids(book_sets, sets, "x", "sid")
+    # Jaccard >= t means at least t*|A| shared tokens, and for |B| <= |A| at
+    # least 2t/(1+t)*|B|.  So the larger set A probes with its t-prefix and
+    # the smaller set B is indexed by its shorter 2t/(1+t)-prefix; each
+    # unordered pair is looked at in that one orientation only.
+    ranked = _ranked_tokens(sets, _token_frequency(sets))
+    a = ranked.filter(F.col("r") <= _prefix_length(threshold)).select(
+        F.col("sid").alias("a"), F.col("n").alias("na"), "tok")
+    b = ranked.filter(F.col("r") <= _prefix_length(2 * threshold / (1 + threshold))).select(
+        F.col("sid").alias("b"), F.col("n").alias("nb"), "tok")
+    smaller = (F.col("nb") < F.col("na")) | ((F.col("nb") == F.col("na")) & (F.col("b") < F.col("a")))
+    pairs = a.join(b, "tok").filter(smaller & _size_ok(F.col("na"), F.col("nb"), threshold)) \
         .select("a", "b").distinct()
     set_pairs = _scored_pairs(pairs, sets, threshold)
     xa = book_ids.select(F.col("sid").alias("a"), F.col("x"))
