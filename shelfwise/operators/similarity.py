@@ -110,6 +110,7 @@ def title_similarity(books: DataFrame, probes: DataFrame, threshold: float = 0.3
     bp = pref.join(book_ids.select(F.col("b").alias("sid")).distinct(), "sid", "left_semi").select(
         F.col("sid").alias("b"), F.col("n").alias("nb"), "tok")
     pairs = pp.join(bp, "tok").filter(_size_ok(F.col("na"), F.col("nb"), threshold)).select("a", "b").distinct()
+    pairs = pairs.repartition(int(books.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
     scored = _scored_pairs(pairs, sets, threshold).join(probe_ids, "a").join(book_ids, "b")
     w = Window.partitionBy("probe_id").orderBy(F.col("similarity").desc(), F.col("book_id").asc())
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
@@ -137,6 +138,10 @@ def duplicate_titles(books: DataFrame, threshold: float = 0.8) -> DataFrame:
     smaller = (F.col("nb") < F.col("na")) | ((F.col("nb") == F.col("na")) & (F.col("b") < F.col("a")))
     pairs = a.join(b, "tok").filter(smaller & _size_ok(F.col("na"), F.col("nb"), threshold)) \
         .select("a", "b").distinct()
+    # Candidate pairs are few bytes but costly to score; spread them over the
+    # configured number of partitions rather than the few that their byte
+    # size alone would get.
+    pairs = pairs.repartition(int(books.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
     set_pairs = _scored_pairs(pairs, sets, threshold)
     xa = book_ids.select(F.col("sid").alias("a"), F.col("x"))
     yb = book_ids.select(F.col("sid").alias("b"), F.col("x").alias("y"))
