@@ -388,3 +388,21 @@ def test_load_typed_splits_rows_that_do_not_convert(spark):
     assert rows(typed.select("fine_id", "member_id", "amount")) == [(1, 7, "2.50")]
     bad = {r["fine_id"]: sorted(r["failed_columns"]) for r in rejected.collect()}
     assert bad == {"2": ["member_id"], "3": ["amount", "fine_date"]}
+
+
+# --- results do not depend on partitioning ---------------------------------------------------------
+
+@pytest.mark.parametrize("name", ["reservation_queue", "allocate_holds", "member_history", "category_closure",
+                                  "duplicate_titles", "integrity_violations", "top_borrowed_books"])
+def test_results_do_not_depend_on_partition_count(spark, sf001, name):
+    from shelfwise.plans import runs
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = rows(getattr(runs, name)(spark, sf001))
+        spark.conf.set("spark.sql.shuffle.partitions", "23")
+        many = rows(getattr(runs, name)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
