@@ -36,20 +36,30 @@ def copies_by_status(copies: DataFrame) -> DataFrame:
     return copies.groupBy("status").agg(F.count(F.lit(1)).alias("copies"))
 
 
+def lookup_keys(df: DataFrame, probes: DataFrame, column: str, returning: list[str],
+                probe_col: str = "probe", collated_match: bool = False) -> DataFrame:
+    """Resolve a table of probe values against ``df[column]``, keeping misses.
+
+    Values match ignoring trailing spaces, or also case and accents when
+    ``collated_match`` is set.  One row per (probe, matching row); a probe
+    that matches nothing gives one row with NULL ``returning`` columns.
+    """
+    fold = collated if collated_match else F.rtrim
+    rows = df.select(fold(column).alias("_k"), *returning).filter(F.col("_k").isNotNull())
+    p = probes.select(F.col(probe_col).alias("probe")).withColumn("_k", fold("probe"))
+    return p.join(rows, "_k", "left").select("probe", *returning)
+
+
 def lookup_isbn(books: DataFrame, probes: DataFrame, probe_col: str = "probe") -> DataFrame:
     """Resolve ISBN probes to books, equal ignoring trailing spaces; a probe
     that matches nothing gives one row with NULL book columns."""
-    b = books.select(F.rtrim("isbn").alias("_k"), "book_id", "title").filter(F.col("_k").isNotNull())
-    p = probes.select(F.col(probe_col).alias("probe")).withColumn("_k", F.rtrim("probe"))
-    return p.join(b, "_k", "left").select("probe", "book_id", "title")
+    return lookup_keys(books, probes, "isbn", ["book_id", "title"], probe_col)
 
 
 def lookup_member_email(members: DataFrame, probes: DataFrame, probe_col: str = "probe") -> DataFrame:
     """Resolve e-mail probes to members ignoring case, accents and trailing
     spaces; misses keep one row with NULL ``member_id``."""
-    m = members.select(collated("email").alias("_k"), "member_id").filter(F.col("_k").isNotNull())
-    p = probes.select(F.col(probe_col).alias("probe")).withColumn("_k", collated("probe"))
-    return p.join(m, "_k", "left").select("probe", "member_id")
+    return lookup_keys(members, probes, "email", ["member_id"], probe_col, collated_match=True)
 
 
 def title_match(books: DataFrame, text: str) -> DataFrame:
@@ -180,30 +190,38 @@ def dedup_transaction_log(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["log_id"])
 
 
-def log_payload(log: DataFrame) -> DataFrame:
+PAYLOAD_FIELDS = {"loan_id": "bigint", "channel": "string", "amount_cents": "bigint"}
+
+# JSON value kinds accepted for each requested type, as variant type names.
+_JSON_KINDS = {
+    "bigint": ["TINYINT", "SMALLINT", "INT", "BIGINT"],
+    "string": ["STRING"],
+    "boolean": ["BOOLEAN"],
+}
+
+
+def log_payload(log: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
     """Typed fields from the JSON ``details`` of each distinct log entry.
 
+    ``fields`` maps a top-level key to ``bigint``, ``string`` or ``boolean``.
     The payload is parsed once into variant fields (a repeated key keeps its
     last value); a field is NULL when the text is not a valid JSON object,
     lacks the key, or holds a value of another JSON type.
     """
+    fields = fields or PAYLOAD_FIELDS
     d = F.col("details")
     is_obj = json_is_valid(d) & F.ltrim(d).startswith("{")
-    parsed = F.when(is_obj, F.from_json(d, "loan_id variant, channel variant, amount_cents variant"))
-    ints = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-
-    def whole(v):
-        return F.when(F.schema_of_variant(v).isin(ints), F.try_variant_get(v, "$", "bigint"))
+    schema = ", ".join(f"`{k}` variant" for k in fields)
+    parsed = F.when(is_obj, F.from_json(d, schema))
 
-    def text(v):
-        return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    def typed(name: str, kind: str):
+        v = F.col(f"p.`{name}`")
+        return F.when(F.schema_of_variant(v).isin(_JSON_KINDS[kind]), F.try_variant_get(v, "$", kind)).alias(name)
 
     return (
         dedup_transaction_log(log.select("log_id", "details"))
         .select("log_id", parsed.alias("p"))
-        .select("log_id", whole(F.col("p.loan_id")).alias("loan_id"),
-                text(F.col("p.channel")).alias("channel"),
-                whole(F.col("p.amount_cents")).alias("amount_cents"))
+        .select("log_id", *[typed(k, t) for k, t in fields.items()])
     )
 
 
