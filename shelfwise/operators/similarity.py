@@ -104,12 +104,24 @@ def title_similarity(books: DataFrame, probes: DataFrame, threshold: float = 0.3
     book_ids = _set_ids(book_sets, sets, "book_id", "b")
     probe_ids = _set_ids(probe_sets, sets, "probe_id", "a")
     freq = _token_frequency(sets.join(book_ids.select(F.col("b").alias("sid")).distinct(), "sid", "left_semi"))
-    pref = _prefix_tokens(sets, freq, threshold)
-    pp = pref.join(probe_ids.select(F.col("a").alias("sid")).distinct(), "sid", "left_semi").select(
-        F.col("sid").alias("a"), F.col("n").alias("na"), "tok")
-    bp = pref.join(book_ids.select(F.col("b").alias("sid")).distinct(), "sid", "left_semi").select(
-        F.col("sid").alias("b"), F.col("n").alias("nb"), "tok")
-    pairs = pp.join(bp, "tok").filter(_size_ok(F.col("na"), F.col("nb"), threshold)).select("a", "b").distinct()
+    ranked = _ranked_tokens(sets, freq)
+    long_prefix = ranked.filter(F.col("r") <= _prefix_length(threshold))
+    short_prefix = ranked.filter(F.col("r") <= _prefix_length(2 * threshold / (1 + threshold)))
+    probe_sids = probe_ids.select(F.col("a").alias("sid")).distinct()
+    book_sids = book_ids.select(F.col("b").alias("sid")).distinct()
+
+    def side(prefix, sids, sid_name, n_name):
+        return prefix.join(sids, "sid", "left_semi").select(
+            F.col("sid").alias(sid_name), F.col("n").alias(n_name), "tok")
+
+    # The larger set of a pair probes with its t-prefix and the smaller one
+    # is indexed by its shorter 2t/(1+t)-prefix (see duplicate_titles).
+    book_smaller = side(long_prefix, probe_sids, "a", "na").join(side(short_prefix, book_sids, "b", "nb"), "tok") \
+        .filter(F.col("nb") <= F.col("na"))
+    probe_smaller = side(short_prefix, probe_sids, "a", "na").join(side(long_prefix, book_sids, "b", "nb"), "tok") \
+        .filter(F.col("nb") > F.col("na"))
+    pairs = book_smaller.unionByName(probe_smaller).filter(_size_ok(F.col("na"), F.col("nb"), threshold)) \
+        .select("a", "b").distinct()
     pairs = pairs.repartition(int(books.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
     scored = _scored_pairs(pairs, sets, threshold).join(probe_ids, "a").join(book_ids, "b")
     w = Window.partitionBy("probe_id").orderBy(F.col("similarity").desc(), F.col("book_id").asc())

@@ -406,3 +406,22 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_title_similarity_on_snapshot_titles_equals_brute_force(spark, sf001):
+    import os
+    import pyarrow.parquet as pq
+
+    titles = {r["book_id"]: r["title"] for r in
+              pq.read_table(os.path.join(sf001, "books.parquet"), columns=["book_id", "title"]).to_pylist()}
+    books = spark.createDataFrame(list(titles.items()), "book_id long, title string")
+    probe_rows = [(bid + 100000, t) for bid, t in titles.items() if bid % 25 == 0]
+    probes = spark.createDataFrame(probe_rows, "probe_id long, title string")
+    got = rows(similarity.title_similarity(books, probes, 0.3, 5))
+    g = {b: _grams(t) for b, t in titles.items()}
+    want = []
+    for pid, text in probe_rows:
+        p = _grams(text)
+        cands = sorted((-_jac(p, g[b]), b) for b in g if _jac(p, g[b]) >= 0.3)
+        want += [(pid, r, b, round(-s, 9)) for r, (s, b) in enumerate(cands[:5], 1)]
+    assert got == sorted(want, key=repr)
