@@ -40,7 +40,7 @@ _SEEDS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64) * np.uint64(0xD1342543
 
 
 def _signatures(width: int):
-    out = fields("doc_id:long n_shingles:long set_a:long set_b:long signature:binary labels:binary")
+    out = fields("doc_id:long version:long n_shingles:long set_a:long set_b:long signature:binary labels:binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in text_slices(b)):
@@ -63,7 +63,7 @@ def _signatures(width: int):
             labels = (values >> np.uint64(32)).astype(">u4")
             keys = keys.view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(count), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
+                batch.column("doc_id"), batch.column("version"), pa.array(count), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
                 pa.array([x.tobytes() for x in small], pa.binary()),
                 pa.array([x.tobytes() for x in labels], pa.binary())], schema=out)
 
@@ -165,7 +165,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     ``percent`` / 100, over whole texts, ignoring the case of A-Z.
 
     Takes ``doc_id`` and ``text`` (other columns are ignored) and returns, per
-    input row, ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of
+    input row, ``doc_id``, ``version`` (a hash of the text, which tells rows with
+    one id apart), ``n_shingles``, ``component_id`` (the smallest id of
     the group) and ``kept`` (true for that document).  A text of one to four
     words is one shingle.  Null, empty and blank texts have no shingles and are
     groups of their own.  Repeated rows get equal results; different texts
@@ -174,9 +175,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     has an id.  An empty table gives an empty result.
     """
     checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"),
+                        F.col("text").cast("string").alias("text"))
     signed = texts.mapInArrow(
-        _signatures(width), "doc_id long, n_shingles long, set_a long, set_b long, signature binary, labels binary")
+        _signatures(width), "doc_id long, version long, n_shingles long, set_a long, set_b long, signature binary, "
+                            "labels binary")
     signed = signed.checkpoint()
 
     sets = signed.filter("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(
@@ -208,12 +211,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     named = sets.join(groups, "id", "left").select(
         "n_shingles", "set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
     with_words = signed.filter("n_shingles > 0").join(named, ["n_shingles", "set_a", "set_b"]).select(
-        "doc_id", "n_shingles", "component_id")
-    without = signed.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+        "doc_id", "version", "n_shingles", "component_id")
+    without = signed.filter("n_shingles = 0").select("doc_id", "version", "n_shingles", F.col("doc_id").alias("component_id"))
     return with_words.unionByName(without).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups over all documents."""
-    return near_duplicates(spark.read.parquet(table_path(tables_dir, "documents")))
+    return near_duplicates(spark.read.parquet(table_path(tables_dir, "documents"))).drop("version")
