@@ -99,7 +99,7 @@ def judge_quality(docs: DataFrame, host: str = "source", line_share: float = LIN
     lines = measured.select("doc_id", "host", "version", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
     lines = lines.groupBy("doc_id", "host", "version", F.col("l.lines").alias("line")).agg(
         F.sum("l.line_words").alias("words"))
-    sizes = texts.groupBy("host").agg(F.approx_count_distinct("doc_id", 0.01).alias("documents"))
+    sizes = texts.groupBy("host").agg(F.count_distinct("doc_id").alias("documents"))
     spread = lines.groupBy("host", "line").agg(F.count_distinct("doc_id").alias("n")).filter(
         F.col("n") > line_documents)
     common = spread.join(sizes, "host").filter(F.col("n") > F.col("documents") * line_share).select("host", "line")
