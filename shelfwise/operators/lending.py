@@ -120,8 +120,8 @@ def book_credits(book_authors: DataFrame, authors: DataFrame) -> DataFrame:
     role order (primary, co-author, editor, translator, then other or NULL
     roles), then by author id.  Repeated links count once; links to unknown
     authors are skipped."""
-    rank = F.coalesce(F.array_position(F.array(*[F.lit(r) for r in ROLE_ORDER]), F.col("_role")),
-                      F.lit(len(ROLE_ORDER) + 1))
+    place = F.array_position(F.array(*[F.lit(r) for r in ROLE_ORDER]), F.col("_role"))  # 0 if not listed
+    rank = F.coalesce(F.nullif(place, F.lit(0)), F.lit(len(ROLE_ORDER) + 1))
     links = book_authors.select("book_id", "author_id", label("author_role").alias("_role")).distinct()
     names = authors.select("author_id", F.coalesce(person_name("first_name", "last_name"), F.lit("")).alias("_name"))
     entries = links.join(names, "author_id").select(
