@@ -15,8 +15,10 @@ from __future__ import annotations
 import bisect
 import os
 import random
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,32 +34,38 @@ DISTRICT = 2000      # pieces packed together
 ISLANDS = 4
 EPOCHS = 2           # ending with a migration each
 GENERATIONS = 6      # crossovers an island tries in an epoch
-WORDS_KEPT = 300_000
+WORDS_KEPT = 1_000_000   # a worker remembers their token ids
 
 Packing = list[list[int]]
 
 
-class WordEncoder:
-    """Token ids of whole texts under a tokenizer that never joins words
-    across white space, from remembered ids of single words."""
+class WordEncoder(dict):
+    """Token ids of whole texts under a tokenizer that ignores case and never
+    joins words across white space.  Each word is encoded once and remembered,
+    as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._words: dict[bytes, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        said = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return said
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [(t or "").encode().split() for t in texts]
-        if len(self._words) > WORDS_KEPT:
-            self._words.clear()
-        known = self._words
-        new = list({w for words in split for w in words if w not in known})
-        for word, said in zip(new, self._tokenizer.encode_batch_fast(
-                [w.decode() for w in new], add_special_tokens=False)):
-            known[word] = np.array(said.ids, dtype="<u4").tobytes()
-        return [b"".join([known[w] for w in words]) for words in split]
+        """Ids of each text."""
+        if len(self) > WORDS_KEPT:
+            self.clear()
+        return [b"".join(map(self.__getitem__, (t or "").encode().lower().split())) for t in texts]
+
+
+@cache
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder a worker process, so that later tasks know its words."""
+    return WordEncoder(tokenizer_file)
 
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -68,7 +76,7 @@ def _pieces(tokenizer_file: str, end_id: int, capacity: int, with_ids: bool):
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         for batch in (s for b in batches for s in text_slices(b)):
             rows = []
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from shelfwise.llm.words import fields, text_slices
 from shelfwise.sources.tables import table_path
 
 LIMIT = 4096             # tokens that fit the model
-WORDS_KEPT = 400_000     # word tables a worker remembers
+WORDS_KEPT = 1_000_000   # word tables a worker remembers
 SPACE = "▁"         # how the vocabulary writes a space
 
 
@@ -38,40 +39,42 @@ class PrefixCounter:
         import sentencepiece
 
         self._model = m = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        ids = [i for i in range(m.get_piece_size())
-               if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i))]
-        self._pieces = {m.id_to_piece(i) for i in ids}
+        self._names = [m.id_to_piece(i) for i in range(m.get_piece_size())]
+        self._ids = {piece: i for i, piece in enumerate(self._names)
+                     if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i))}
         # Lengths of the longer pieces by their last three characters, longest first.
         self._lengths: dict[str, list[int]] = {}
-        for piece in sorted(self._pieces, key=len, reverse=True):
+        for piece in sorted(self._ids, key=len, reverse=True):
             if len(piece) >= 3:
                 lengths = self._lengths.setdefault(piece[-3:], [])
                 if len(piece) not in lengths:
                     lengths.append(len(piece))
-        self._follows: dict[tuple[str, str], bool] = {}
+        self._follows: dict[int, bool] = {}
         self._words: dict[str, bytes] = {}
 
-    def _can_follow(self, left: str, right: str) -> bool:
+    def _can_follow(self, left: int, right: int) -> bool:
         """Whether the encoder keeps these two tokens apart side by side."""
         if len(self._follows) > 2 * WORDS_KEPT:
             self._follows.clear()
         # A line break merges with nothing, which keeps the leading space that
         # the model adds away from the pair.
-        said = self._model.encode("\n" + left + right, out_type=str)[2:]
-        answer = self._follows[left, right] = said == [left, right]
+        said = self._model.encode("\n" + self._names[left] + self._names[right])[2:]
+        answer = self._follows[left * len(self._names) + right] = said == [left, right]
         return answer
 
-    def counts(self, symbols: str) -> list[int]:
-        """Number of tokens of each prefix of a string of vocabulary symbols."""
-        pieces, follows, total, last = self._pieces, self._follows, [0], [""]
-        for end in range(1, len(symbols) + 1):
+    def _extend(self, symbols: str, total: list[int], last: list[int]) -> None:
+        """Add the prefixes of ``symbols`` that are missing in two lists: the
+        number of tokens of each prefix, and its last token (-1: none that
+        could merge)."""
+        ids, follows, width = self._ids, self._follows, len(self._names)
+        for end in range(len(total), len(symbols) + 1):
             for length in (*self._lengths.get(symbols[max(0, end - 3):end], ()), 2, 1):
                 start = end - length
-                piece = symbols[start:end] if start >= 0 else ""
-                if piece not in pieces:
+                piece = ids.get(symbols[start:end]) if start >= 0 else None
+                if piece is None:
                     continue
                 before = last[start]
-                fits = not before or follows.get((before, piece))
+                fits = before < 0 or follows.get(before * width + piece)
                 if fits is None:
                     fits = self._can_follow(before, piece)
                 if fits:
@@ -80,31 +83,42 @@ class PrefixCounter:
                     break
             else:  # not in the vocabulary: a token for each byte, and nothing merges with it
                 total.append(total[-1] + len(symbols[end - 1].encode()))
-                last.append("")
+                last.append(-1)
+
+    def counts(self, symbols: str) -> list[int]:
+        """Number of tokens of each prefix of a string of vocabulary symbols."""
+        total, last = [0], [-1]
+        self._extend(symbols, total, last)
         return total[1:]
 
-    def _learn(self, words: list[str]) -> None:
-        """Add tables for words that are not known yet."""
+    def _learn(self, words: set[str]) -> None:
+        """Add tables for words that are not known yet.  In sorted order, a
+        word goes on from the prefix that it shares with the one before."""
         if len(self._words) > WORDS_KEPT:
             self._words.clear()
-        for word in set(words).difference(self._words):
-            counts = self.counts(word)
-            self._words[word] = bytes([(b - a) & 255 for a, b in zip([0, *counts], counts)])
-
-    def text(self, text: str) -> bytes:
-        """The table of a whole text: how the token count changes from prefix
-        to prefix, one signed byte a character."""
-        if not text:
-            return b""
-        joined = SPACE + text.replace(" ", SPACE)
-        if "\0" in text or SPACE + SPACE in joined:
-            words = _cut(joined)
-        else:
-            words = joined.replace("\n", "\0\n").replace(SPACE, "\0" + SPACE)[1:].split("\0")
-        self._learn(words)
-        changes = b"".join(map(self._words.__getitem__, words))
-        # The space that the model adds belongs to the first character.
-        return bytes([(changes[0] + changes[1]) & 255]) + changes[2:]
+        total, last, previous = [0], [-1], ""
+        for word in sorted(words.difference(self._words)):
+            shared = 0
+            for a, b in zip(word, previous):
+                if a != b:
+                    break
+                shared += 1
+            del total[shared + 1:], last[shared + 1:]
+            self._extend(word, total, last)
+            self._words[word] = bytes([(b - a) & 255 for a, b in zip(total, total[1:])])
+            previous = word
+
+    def tables(self, texts: list[str]) -> list[bytes]:
+        """The table of each whole text: how the token count changes from
+        prefix to prefix, one signed byte a character."""
+        split = [_words(t) for t in texts]
+        self._learn(set().union(*split))
+        out = []
+        for words in split:
+            changes = b"".join(map(self._words.__getitem__, words))
+            # The space that the model adds belongs to the first character.
+            out.append(bytes([(changes[0] + changes[1]) & 255]) + changes[2:] if changes else b"")
+        return out
 
 
 def count_tokens(changes: bytes) -> int:
@@ -112,13 +126,25 @@ def count_tokens(changes: bytes) -> int:
     return int(np.frombuffer(changes, np.int8).sum(dtype=np.int64))
 
 
-def _cut(joined: str) -> list[str]:
-    """Words with the run of spaces before them; runs of spaces stay whole."""
+def _words(text: str) -> list[str]:
+    """Words with the run of spaces or the line break before them, as the
+    vocabulary writes them; runs of spaces stay whole."""
+    if not text:
+        return []
+    joined = SPACE + text.replace(" ", SPACE)
+    if "\0" not in text and SPACE + SPACE not in joined:
+        return joined.replace("\n", "\0\n").replace(SPACE, "\0" + SPACE)[1:].split("\0")
     at = [0] + [i for i in range(1, len(joined))
                 if joined[i] == "\n" or joined[i] == SPACE and joined[i - 1] != SPACE]
     return [joined[a:b] for a, b in zip(at, at[1:] + [len(joined)])]
 
 
+@cache
+def _counter(model_file: str) -> PrefixCounter:
+    """One counter a worker process, so that later tasks know its words."""
+    return PrefixCounter(model_file)
+
+
 def longest_prefix(changes: bytes, budget: int) -> int:
     """Characters of the longest prefix with at most ``budget`` tokens."""
     fits = np.flatnonzero(np.cumsum(np.frombuffer(changes, np.int8), dtype=np.int64) <= budget)
@@ -129,10 +155,10 @@ def _tables(model_file: str, limit: int):
     out = fields("doc_id:long n_bytes:long n_tokens:long fitting_chars:long prefix_changes:binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(model_file)
-        for batch in (s for b in batches for s in text_slices(b)):
+        counter = _counter(model_file)
+        for batch in (s for b in batches for s in text_slices(b, max_bytes=8_000_000)):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            tables = [counter.text(t) for t in texts]
+            tables = counter.tables(texts)
             totals = [count_tokens(c) for c in tables]
             fit = [len(t) if n <= limit else longest_prefix(c, limit) for t, c, n in zip(texts, tables, totals)]
             yield pa.RecordBatch.from_arrays(
