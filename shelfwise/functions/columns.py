@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # ICU collation that ignores case, accents and trailing spaces.
@@ -70,22 +70,33 @@ def month_start(d: str | Column) -> Column:
     return F.trunc(col(d), "month")
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the JSON parser keep the last value of a repeated key.  Spark reads
+    the setting when an expression is added to a DataFrame."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _marked_json(c: Column) -> tuple[Column, Column]:
+    """The text parsed in an array in front of a hash of it, and whether the
+    hash is where it belongs.  The parser ignores what follows a value; with
+    the hash missing, the text was more or less than one value."""
+    accept_repeated_keys(SparkSession.active())
+    mark = F.xxhash64(c).cast("string")
+    both = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), mark, F.lit('"]')))
+    return both, F.coalesce(F.try_variant_get(both, "$[1]", "string") == mark, F.lit(False))
+
+
 def json_is_valid(c: str | Column) -> Column:
     """True when the text is one JSON value (RFC 8259, surrounding white space
-    allowed).  Objects with a repeated key count as valid.
-
-    ``try_parse_json`` is strict but refuses repeated keys; wrapping the text
-    in brackets and asking for the array length accepts repeated keys and
-    rejects trailing garbage, but tolerates single-quoted strings.  A text is
-    valid when the strict parser accepts it, or when the lenient one sees
-    exactly one value and no single quote is involved.
-    """
+    allowed).  Objects with a repeated key count as valid; NULL stays NULL."""
     c = col(c)
-    wrapped = F.json_array_length(F.concat(F.lit("["), c, F.lit("]")))
-    return F.when(c.isNull(), F.lit(None)).otherwise(
-        F.try_parse_json(c).isNotNull()
-        | ((F.coalesce(wrapped, F.lit(0)) == 1) & (F.instr(c, "'") == 0))
-    )
+    return F.when(c.isNotNull(), _marked_json(c)[1])
+
+
+def json_value(c: str | Column) -> Column:
+    """The text's JSON value as a variant; NULL when the text isn't valid."""
+    both, valid = _marked_json(col(c))
+    return F.when(valid, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def trigrams(c: str | Column) -> Column:

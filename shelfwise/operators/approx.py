@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_borrowers_approx(loans: DataFrame, rsd: float = 0.007) -> DataFrame:
-    """Estimated distinct borrowers per calendar month (HyperLogLog++ with
-    relative standard deviation ``rsd``; the set of months is exact)."""
+def distinct_borrowers_approx(loans: DataFrame, size: int = 14) -> DataFrame:
+    """Estimated distinct borrowers per calendar month, from HyperLogLog
+    sketches of ``2**size`` registers (the set of months is exact)."""
     return loans.filter(F.col("loan_date").isNotNull()).groupBy(F.trunc("loan_date", "month").alias("month")).agg(
-        F.approx_count_distinct("member_id", rsd).cast("double").alias("borrowers_estimate"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("member_id", size)), F.lit(0)).cast("double")
+        .alias("borrowers_estimate"))
 
 
 def loan_duration_quantiles_approx(loans: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -36,23 +37,17 @@ def loan_duration_quantiles_approx(loans: DataFrame, accuracy: int = 1000) -> Da
 
 
 def hot_books_approx(log: DataFrame, min_share: float = 0.01, floor_share: float = 0.005) -> DataFrame:
-    """Books drawing at least ``min_share`` of all logged transactions.
-
-    Pass one counts raw rows per book with map-side partial counts; replays
-    inflate those counts only slightly, so every book at or above
-    ``min_share`` stays among the books above ``floor_share`` of all raw
-    rows -- at most ``1/floor_share`` candidates, a proven bound.  Pass two
-    counts distinct transactions of the candidates only, joined through a
-    broadcast of that bounded candidate list, and keeps books whose share
-    of raw rows (a lower bound of their true share) reaches halfway between
-    the floor and ``min_share``; every reported book is above the floor.
+    """Books drawing at least ``min_share`` of all logged transactions, and
+    none below ``floor_share``.
+
+    A sketch estimates the number of distinct transactions, and the cut lies
+    halfway between the two shares, far outside the sketch's error.  A book's
+    raw rows, replays included, are at least its transactions, so only books
+    with enough raw rows get an exact distinct count.
     """
     rows = log.filter(F.col("book_id").isNotNull()).select("book_id", "log_id")
-    total = rows.count()
-    candidates = rows.groupBy("book_id").agg(F.count(F.lit(1)).alias("raw")).filter(
-        F.col("raw") >= F.lit(total * floor_share)).select("book_id")
-    exact = rows.join(F.broadcast(candidates), "book_id").groupBy("book_id").agg(
-        F.countDistinct("log_id").alias("n"))
-    cut = total * (min_share + floor_share) / 2
-    return exact.filter(F.col("n") >= F.lit(cut)).select(
-        "book_id", F.col("n").cast("double").alias("est_transactions"))
+    total = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg("log_id", 14))).first()[0] or 0
+    cut = F.lit(total * (min_share + floor_share) / 2)
+    candidates = rows.groupBy("book_id").agg(F.count(F.lit(1)).alias("raw")).filter(F.col("raw") >= cut)
+    return rows.join(candidates, "book_id", "left_semi").groupBy("book_id").agg(
+        F.countDistinct("log_id").cast("double").alias("est_transactions")).filter(F.col("est_transactions") >= cut)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.session import checkpoint_dir
 
 
-def category_closure(categories: DataFrame, max_rounds: int = 64) -> DataFrame:
+def category_closure(categories: DataFrame) -> DataFrame:
     """Every (category_id, ancestor_id, depth, cyclic).
 
     ``depth`` is the fewest parent steps (0 for the category itself).  A
@@ -38,9 +38,7 @@ def category_closure(categories: DataFrame, max_rounds: int = 64) -> DataFrame:
     reach = edges.checkpoint()          # (c, a, d): ancestors within k steps, fewest steps d >= 1
     k = 1
     size = reach.count()
-    for _ in range(max_rounds):
-        if size == 0:
-            break
+    while size:
         # The ancestor at exactly k steps is the pair with d == k: on a walk
         # that has not closed a cycle it is seen there first; on one that has,
         # every ancestor is already known and nothing is lost.
@@ -80,6 +78,22 @@ def category_paths(categories: DataFrame, closure: DataFrame | None = None,
     )
 
 
+def category_paths_with_missing_parents(categories: DataFrame) -> DataFrame:
+    """Breadcrumbs that flag where the walk to the root met a missing parent.
+
+    ``stopped_at`` is the last category found and ``missing_parent_id`` the
+    parent id that matches nothing; both are NULL for categories below a true
+    root, and everything is NULL for those caught in a cycle.
+    """
+    categories = categories.dropDuplicates(["category_id"])
+    closure = category_closure(categories).checkpoint()
+    tops = closure.filter(~F.col("cyclic")).groupBy("category_id").agg(F.max_by("ancestor_id", "depth").alias("top"))
+    breaks = categories.filter(F.col("parent_category_id").isNotNull()).select(
+        F.col("category_id").alias("top"), F.col("parent_category_id").alias("missing_parent_id"))
+    stops = tops.join(breaks, "top").select("category_id", F.col("top").alias("stopped_at"), "missing_parent_id")
+    return category_paths(categories, closure).join(stops, "category_id", "left")
+
+
 def category_rollup(categories: DataFrame, books: DataFrame, closure: DataFrame | None = None) -> DataFrame:
     """Titles and copies per category, counting all descendant categories.
 

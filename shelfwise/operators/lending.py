@@ -207,7 +207,8 @@ def allocate_holds(reservations: DataFrame, copies: DataFrame, loans: DataFrame,
     pools = free.select(F.col("book_id").alias("pool"), F.lit(None).cast("long").alias("reservation_id"),
                         F.lit(None).cast("long").alias("book_id"), F.lit(None).cast("long").alias("queue_position"),
                         "copy_id", F.lit("c").alias("kind"))
-    rows = holds.unionByName(pools).withColumn("_bucket", F.pmod(F.xxhash64("pool"), F.lit(n)))
+    # Without NULLs, pandas keeps ids as whole numbers of full precision.
+    rows = holds.unionByName(pools).fillna(-1).withColumn("_bucket", F.pmod(F.xxhash64("pool"), F.lit(n)))
 
     # Defined here so it travels to the workers by value, needing only
     # numpy and pandas there.
@@ -223,13 +224,13 @@ def allocate_holds(reservations: DataFrame, copies: DataFrame, loans: DataFrame,
             return pd.DataFrame({"reservation_id": pd.Series([], dtype="int64"),
                                  "copy_id": pd.Series([], dtype="int64")})
         is_hold = (rows["kind"] == "h").to_numpy()
-        copy = rows["copy_id"].fillna(-1).astype("int64").to_numpy()
-        order = np.lexsort((rows["queue_position"].fillna(0).to_numpy(), rows["book_id"].fillna(0).to_numpy(),
+        copy = rows["copy_id"].to_numpy()
+        order = np.lexsort((rows["queue_position"].to_numpy(), rows["book_id"].to_numpy(),
                             np.where(is_hold, 0, copy), is_hold, rows["pool"].to_numpy()))
         pool_col = rows["pool"].to_numpy()[order]
         hold = is_hold[order]
         copy = copy[order]
-        rid = rows["reservation_id"].fillna(-1).astype("int64").to_numpy()[order]
+        rid = rows["reservation_id"].to_numpy()[order]
         out_r: list[int] = []
         out_c: list[int] = []
         current = None

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import (
-    collated, json_is_valid, label_is, tidy_label, utc_date, utc_month,
+    collated, json_value, label_is, tidy_label, utc_date, utc_month,
 )
 
 
@@ -200,31 +200,45 @@ _JSON_KINDS = {
 }
 
 
+def payload_field(value: Column, name: str, kind: str) -> Column:
+    """A top-level key of a JSON variant as ``bigint``, ``string`` or
+    ``boolean``; NULL where the value has another JSON type."""
+    v = F.try_variant_get(value, f'$["{name}"]', "variant")
+    return F.when(F.schema_of_variant(v).isin(_JSON_KINDS[kind]), F.try_variant_get(v, "$", kind)).alias(name)
+
+
 def log_payload(log: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
     """Typed fields from the JSON ``details`` of each distinct log entry.
 
     ``fields`` maps a top-level key to ``bigint``, ``string`` or ``boolean``.
-    The payload is parsed once into variant fields (a repeated key keeps its
-    last value); a field is NULL when the text is not a valid JSON object,
-    lacks the key, or holds a value of another JSON type.
+    A repeated key keeps its last value; a field is NULL when the text is not
+    a valid JSON object, lacks the key, or holds a value of another JSON type.
     """
     fields = fields or PAYLOAD_FIELDS
-    d = F.col("details")
-    is_obj = json_is_valid(d) & F.ltrim(d).startswith("{")
-    schema = ", ".join(f"`{k}` variant" for k in fields)
-    parsed = F.when(is_obj, F.from_json(d, schema))
-
-    def typed(name: str, kind: str):
-        v = F.col(f"p.`{name}`")
-        return F.when(F.schema_of_variant(v).isin(_JSON_KINDS[kind]), F.try_variant_get(v, "$", kind)).alias(name)
-
     return (
         dedup_transaction_log(log.select("log_id", "details"))
-        .select("log_id", parsed.alias("p"))
-        .select("log_id", *[typed(k, t) for k, t in fields.items()])
+        .select("log_id", json_value("details").alias("value"))
+        .select("log_id", *[payload_field(F.col("value"), k, t) for k, t in fields.items()])
     )
 
 
+def loan_renewal_patterns(log: DataFrame) -> DataFrame:
+    """Renewals per member and loan, to spot chronic renewers.
+
+    Counts distinct log entries of type ``renewal`` that name a member.  The
+    loan comes from the entry's payload; a member's entries without one form a
+    row with a NULL loan.  ``member_renewals`` and ``member_loans`` total the
+    member's entries and loans on each of the member's rows.
+    """
+    entries = dedup_transaction_log(log.filter(label_is("transaction_type", "renewal") & F.col("member_id").isNotNull()))
+    per_loan = entries.select(
+        "member_id", "transaction_date", payload_field(json_value("details"), "loan_id", "bigint")).groupBy(
+        "member_id", "loan_id").agg(F.count(F.lit(1)).alias("renewals"), F.max("transaction_date").alias("last_renewal"))
+    per_member = per_loan.groupBy("member_id").agg(
+        F.sum("renewals").alias("member_renewals"), F.count("loan_id").alias("member_loans"))
+    return per_loan.join(per_member, "member_id")
+
+
 # Reference SQL (DuckDB dialect) with the standard parameters; tests compare
 # the operators with it.
 

@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import collated
+from shelfwise.functions.columns import collated, label
 from shelfwise.functions.sequence import number_rows
 from shelfwise.model import CASCADE, CURRENT_TIMESTAMP, SET_NULL, TABLES, TableSpec, references_to
 from shelfwise.operators.checks import rule_entries
@@ -87,9 +87,15 @@ def normalise_labels(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
-def failed_rules(spec: TableSpec, kinds=("not_null", "enum", "length", "check", "json")) -> Column:
-    """Array of the names of the row rules a row breaks, in rule order."""
+def failed_rules(spec: TableSpec, kinds=("not_null", "enum", "length", "check", "json"),
+                 accents_matter: bool = False) -> Column:
+    """Array of the names of the row rules a row breaks, in rule order.
+    Labels are compared ignoring case, trailing spaces and, unless
+    ``accents_matter``, accents."""
     entries = rule_entries(spec, kinds)
+    if accents_matter:
+        unlisted = {f"enum:{c}": F.coalesce(~label(c).isin(list(labels)), F.lit(False)) for c, labels in spec.enums.items()}
+        entries = [(name, unlisted.get(name, bad), value) for name, bad, value in entries]
     if not entries:
         return F.array().cast("array<string>")
     return F.filter(F.array(*[F.when(bad, F.lit(name)) for name, bad, _ in entries]),
@@ -107,7 +113,7 @@ class InsertResult:
 
 
 def insert_quarantine(existing: DataFrame, batch: DataFrame, spec: TableSpec, order: list[str],
-                      unique_ci: list[str] | None = None, max_rounds: int = 1000) -> InsertResult:
+                      unique_ci: list[str] | None = None) -> InsertResult:
     """Validate a batch against the table, quarantining bad rows.
 
     Rows are judged in ``order``.  A row's reason is the first of:
@@ -129,7 +135,7 @@ def insert_quarantine(existing: DataFrame, batch: DataFrame, spec: TableSpec, or
     ordered = batch.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
 
     def first_rule(kinds):
-        return F.try_element_at(failed_rules(spec, kinds), F.lit(1))
+        return F.try_element_at(failed_rules(spec, kinds, accents_matter=True), F.lit(1))
 
     def kind_of(name):
         return F.when(name.isNull(), F.lit(None)).otherwise(F.split(name, ":")[0])
@@ -155,10 +161,8 @@ def insert_quarantine(existing: DataFrame, batch: DataFrame, spec: TableSpec, or
     judged = judged.checkpoint()
 
     groups = [("primary_key", [F.col(k) for k in key])] + [("unique", [collated(u)]) for u in uniq]
-    for _ in range(max_rounds):
-        open_n = judged.filter(F.col("_state") == "open").count()
-        if open_n == 0:
-            break
+    # Each round settles at least the first open row.
+    while not judged.filter(F.col("_state") == "open").isEmpty():
         state = judged
         # Reject open rows that collide with an accepted row (key first).
         for kind, gk in groups:
@@ -202,7 +206,7 @@ def bad_rows_for_insert(tables: Mapping[str, DataFrame], existing: DataFrame, ba
     rule (NOT NULL, label, row check), a reference with no parent, or a key
     that exists already or appears twice in the batch.  Adds ``reasons``."""
     key = list(spec.key)
-    checked = batch.withColumn("_rules", failed_rules(spec, ("not_null", "enum", "check")))
+    checked = batch.withColumn("_rules", failed_rules(spec, ("not_null", "enum", "check"), accents_matter=True))
     for fk in spec.foreign_keys:
         if fk.parent not in tables:
             continue
@@ -227,10 +231,15 @@ def update_rows(table: DataFrame, changes: DataFrame, spec: TableSpec, now: dt.d
     ``changes`` has the key and the columns to set.  A row counts as changed
     when any set column differs from its old value (NULLs equal, exact
     comparison); its ``stamp`` column then becomes ``now``.  Rows outside the
-    change set are untouched.  The report has one row per changed key with
-    the new values, the stamp and ``changed``.
+    change set are untouched, and a stamp that the changes set themselves is
+    kept.  The report has one row per changed key with the new values, the
+    stamp and ``changed``.  Raises ``ValueError`` if a key has two changes.
     """
     key = list(spec.key)
+    if not changes.groupBy(*key).count().filter("count > 1").isEmpty():
+        raise ValueError(f"changes of {spec.name} name a key more than once")
+    if stamp in changes.columns:
+        stamp = None
     cols = [c for c in changes.columns if c not in key]
     ch = changes.select(*key, *[F.col(c).alias(f"_new_{c}") for c in cols]).withColumn("_in", F.lit(True))
     joined = table.join(ch, key, "left")
@@ -325,6 +334,10 @@ def delete_rows(tables: Mapping[str, DataFrame], table: str, where: Column) -> D
             blockers = blockers.unionByName(b)
     else:
         blockers = spark.createDataFrame([], "table_name string, key long, child_table string, child_rows long")
+    checkpoint_dir(spark)
+    blockers = blockers.checkpoint()
+    if not blockers.isEmpty():
+        return DeleteResult(blockers, dict(tables))
     return DeleteResult(blockers, survivors, doomed, nulled)
 
 
@@ -384,8 +397,8 @@ def upsert_by_key(table: DataFrame, feed: DataFrame, spec: TableSpec, match_col:
                   insert_order: list[str]) -> tuple[DataFrame, DataFrame]:
     """Merge ``feed`` into ``table`` on the exact value of ``match_col``.
 
-    Each feed row is ``rejected`` (NULL match value, or two or more matching
-    rows), ``unchanged`` (one match, ``set_cols`` equal), ``update`` (one
+    Each feed row is ``rejected`` (NULL match value, one that several feed rows
+    have, or two or more matching rows), ``unchanged`` (one match, ``set_cols`` equal), ``update`` (one
     match, a value differs) or ``insert`` (no match; new keys above the
     highest existing key, numbered in ``insert_order``).  Returns
     ``(actions, new_table)``; updated rows get ``updated_at = now``.
@@ -394,11 +407,12 @@ def upsert_by_key(table: DataFrame, feed: DataFrame, spec: TableSpec, match_col:
     matches = table.filter(F.col(match_col).isNotNull()).groupBy(match_col).agg(
         F.count(F.lit(1)).alias("_m"), F.min(key).alias("_target"))
     cur = table.select(F.col(key).alias("_target"), *[F.col(c).alias(f"_old_{c}") for c in set_cols])
-    f = feed.join(matches, match_col, "left").join(cur, "_target", "left")
+    asked = feed.groupBy(match_col).agg(F.count(F.lit(1)).alias("_asked"))
+    f = feed.join(matches, match_col, "left").join(asked, match_col, "left").join(cur, "_target", "left")
     same = F.lit(True)
     for c in set_cols:
         same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-    action = (F.when(F.col(match_col).isNull() | (F.col("_m") >= 2), F.lit("rejected"))
+    action = (F.when(F.col(match_col).isNull() | (F.col("_m") >= 2) | (F.col("_asked") >= 2), F.lit("rejected"))
               .when(F.col("_m") == 1, F.when(same, F.lit("unchanged")).otherwise(F.lit("update")))
               .otherwise(F.lit("insert")))
     f = f.withColumn("action", action).withColumn(

@@ -16,11 +16,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import label_is
+from shelfwise.functions.columns import label_in, label_is
 from shelfwise.functions.sequence import number_rows
 from shelfwise.model import TABLES, load_order, spec
 from shelfwise.operators import lending, reports, writes
 from shelfwise.operators.checks import row_violations
+from shelfwise.session import checkpoint_dir
 from shelfwise.sources.sinks import write_folder
 
 
@@ -58,7 +59,7 @@ def load_snapshot(tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
             "failed_constraints", "outcome")
         path = f"{out_dir}/{name}"
         write_folder(out, path, partition_by=["outcome"])
-        written = spark.read.parquet(path)
+        written = spark.read.schema(out.schema).parquet(path)  # an empty table leaves no file to infer it from
         results.append(written.groupBy().agg(
             F.count(F.lit(1)).alias("rows_read"),
             F.count(F.when(F.col("outcome") == "accepted", 1)).alias("rows_accepted"),
@@ -178,6 +179,29 @@ def update_members(members: DataFrame, changes: DataFrame, now: dt.datetime, out
 
 # --- deletes ---------------------------------------------------------------------------------
 
+def withdraw_copies(copies: DataFrame, loans: DataFrame, reservations: DataFrame, out_dir: str) -> DataFrame:
+    """Delete withdrawn and lost copies together with the holds that name them.
+
+    A copy that any loan refers to is ``blocked`` and stays with its holds;
+    each copy is judged on its own.  Writes the new ``copies`` and
+    ``reservations`` and returns ``copy_id, outcome, loans, holds_deleted``
+    for every copy that was to go.
+    """
+    checkpoint_dir(copies.sparkSession)
+    leaving = copies.filter(label_in("status", ["withdrawn", "lost"]) & F.col("copy_id").isNotNull()).select(
+        "copy_id").distinct()
+    lent = loans.groupBy("copy_id").agg(F.count(F.lit(1)).alias("loans"))
+    held = reservations.groupBy("copy_id").agg(F.count(F.lit(1)).alias("holds"))
+    blocked = F.col("loans") > 0
+    report = leaving.join(lent, "copy_id", "left").join(held, "copy_id", "left").fillna(0).select(
+        "copy_id", F.when(blocked, "blocked").otherwise("deleted").alias("outcome"), "loans",
+        F.when(blocked, 0).otherwise(F.col("holds")).cast("long").alias("holds_deleted")).checkpoint()
+    gone = report.filter(F.col("outcome") == "deleted").select("copy_id")
+    write_folder(copies.join(gone, "copy_id", "left_anti").select(*copies.columns), f"{out_dir}/copies")
+    write_folder(reservations.join(gone, "copy_id", "left_anti").select(*reservations.columns), f"{out_dir}/reservations")
+    return report
+
+
 def delete_and_write(tables: Mapping[str, DataFrame], table: str, where: Column, out_dir: str
                      ) -> writes.DeleteResult:
     """Run :func:`shelfwise.operators.writes.delete_rows` and, unless a
@@ -385,13 +409,6 @@ PUBLISH_CATALOG_SQL = " UNION ALL ".join(
                   ("payments", 6), ("transaction_log", 3)]
 )
 
-PUBLISH_REPORTS_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS report, count(*) AS rows FROM ({sql})"
-    for name, sql in [("available_books", reports.AVAILABLE_BOOKS_SQL), ("overdue_books", reports.OVERDUE_BOOKS_SQL),
-                      ("member_loan_totals", reports.MEMBER_LOAN_TOTALS_SQL)]
-)
-
-
 def _row_rule_failure_sql() -> dict[str, str]:
     """Per table, a DuckDB boolean that is true when a row breaks a row rule."""
     from shelfwise.operators import checks as c

@@ -11,7 +11,6 @@ output under :func:`shelfwise.session.output_dir`.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from shelfwise.operators import approx, checks, hierarchy, lending, lookups, rep
 from shelfwise.plans import maintenance
 from shelfwise.session import output_dir
 from shelfwise.sources import sinks
-from shelfwise.sources.tables import Tables
+from shelfwise.sources.tables import Tables, table_path
 from shelfwise.streaming import log_stream
 
 AS_OF = dt.date(2025, 1, 1)
@@ -184,6 +183,10 @@ def log_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.log_payload(Tables(spark, tables_dir)["transaction_log"])
 
 
+def loan_renewal_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.loan_renewal_patterns(Tables(spark, tables_dir)["transaction_log"])
+
+
 # --- lending operations ----------------------------------------------------------
 
 def mark_overdue(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -252,6 +255,10 @@ def category_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.category_paths(Tables(spark, tables_dir)["categories"])
 
 
+def category_paths_with_missing_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.category_paths_with_missing_parents(Tables(spark, tables_dir)["categories"])
+
+
 def category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return hierarchy.category_rollup(t["categories"], t["books"])
@@ -345,6 +352,11 @@ def rekey_categories(spark: SparkSession, tables_dir: str, offset: int = 10000)
                                                 f"{output_dir(spark)}/rekey_categories")
 
 
+def withdraw_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return maintenance.withdraw_copies(t["copies"], t["loans"], t["reservations"], f"{output_dir(spark)}/withdraw_copies")
+
+
 def assign_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A version-4 UUID per payment, materialised once."""
     payments = Tables(spark, tables_dir)["payments"].select("payment_id")
@@ -353,9 +365,13 @@ def assign_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- streams ---------------------------------------------------------------------------
 
-def _stream_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{output_dir(spark)}/streams/{job}/{tag}"
+def _stream_dir(spark: SparkSession, job: str, tables_dir: str, table: str) -> str:
+    """A folder for the progress over one state of a table's files: a rerun
+    goes on there, and replaced files are read from the start."""
+    files = spark.read.parquet(table_path(tables_dir, table)).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("f")).distinct()
+    n, tag = files.agg(F.count("f"), F.bit_xor("f")).first()
+    return f"{output_dir(spark)}/streams/{job}/{n}-{(tag or 0) & (2**64 - 1):016x}"
 
 
 def _stream_path(tables_dir: str, table: str) -> str:
@@ -365,25 +381,21 @@ def _stream_path(tables_dir: str, table: str) -> str:
 
 
 def stream_log_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = _stream_dir(spark, "log_activity", tables_dir)
+    base = _stream_dir(spark, "log_activity", tables_dir, "transaction_log")
     src = log_stream.read_stream(spark, "transaction_log", _stream_path(tables_dir, "transaction_log"))
     log_stream.start_log_activity(src, f"{base}/result", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/result")
 
 
 def stream_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = _stream_dir(spark, "payment_totals", tables_dir)
+    base = _stream_dir(spark, "payment_totals", tables_dir, "payments")
     src = log_stream.read_stream(spark, "payments", _stream_path(tables_dir, "payments"))
     log_stream.start_payment_totals(src, f"{base}/result", f"{base}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/result")
+    return log_stream.read_payment_totals(spark, f"{base}/result")
 
 
 def ingest_transaction_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = _stream_dir(spark, "ingest_log", tables_dir)
+    base = _stream_dir(spark, "ingest_log", tables_dir, "transaction_log")
     src = log_stream.read_stream(spark, "transaction_log", _stream_path(tables_dir, "transaction_log"))
-    log_stream.start_ingest(src, f"{base}/log", f"{base}/quarantine", f"{base}/checkpoint").awaitTermination()
-    accepted = spark.read.parquet(f"{base}/log").select("log_id", F.lit("accepted").alias("outcome"),
-                                                        "transaction_type")
-    held = spark.read.parquet(f"{base}/quarantine").select("log_id", F.lit("quarantined").alias("outcome"),
-                                                           "transaction_type")
-    return accepted.unionByName(held)
+    log_stream.start_ingest(src, f"{base}/log", f"{base}/checkpoint").awaitTermination()
+    return log_stream.read_ingested(spark, f"{base}/log").select("log_id", "outcome", "transaction_type")

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, StringType
 
-from shelfwise.functions.columns import json_is_valid, label, tidy_label, utc_date
+from shelfwise.functions.columns import accept_repeated_keys, json_is_valid, label, tidy_label, utc_date
 from shelfwise.model import TRANSACTION_TYPES, spec
 
 
@@ -34,16 +35,13 @@ def _start(df: DataFrame, checkpoint: str, batch_fn, mode: str, available_now: b
 
 # --- running counts per day and type -----------------------------------------------------
 
-def log_activity_counts(stream: DataFrame, late_delay: str = "21 days") -> DataFrame:
+def log_activity_counts(stream: DataFrame) -> DataFrame:
     """Distinct transactions per UTC day and tidied type, as a streaming
-    aggregate.  Replays are dropped by ``log_id`` while they can still arrive
-    (``late_delay`` behind the newest event time seen), which also bounds the
-    de-duplication state; rows later than that would be dropped, so the delay
-    is set above the log's worst lateness."""
+    aggregate.  Replays are dropped by ``log_id`` however late they arrive, so
+    the state keeps every id seen, on disk with the RocksDB state store."""
     return (
         stream.filter(F.col("transaction_date").isNotNull())
-        .withWatermark("transaction_date", late_delay)
-        .dropDuplicatesWithinWatermark(["log_id"])
+        .dropDuplicates(["log_id"])
         .groupBy(utc_date("transaction_date").alias("day"), tidy_label("transaction_type").alias("transaction_type"))
         .agg(F.count(F.lit(1)).alias("transactions"))
     )
@@ -61,9 +59,9 @@ def start_log_activity(stream: DataFrame, result_path: str, checkpoint: str,
 
 # --- running payment totals per fine ---------------------------------------------------------
 
-def payment_totals(stream: DataFrame) -> DataFrame:
+def payment_totals(payments: DataFrame) -> DataFrame:
     """Paid cents, number of payments and latest receipt per referenced fine."""
-    return stream.filter(F.col("fine_id").isNotNull()).groupBy("fine_id").agg(
+    return payments.filter(F.col("fine_id").isNotNull()).groupBy("fine_id").agg(
         F.sum("amount_cents").cast("bigint").alias("paid_cents"),
         F.count(F.lit(1)).alias("payments"),
         F.max("received_at").alias("last_received_at"))
@@ -71,16 +69,26 @@ def payment_totals(stream: DataFrame) -> DataFrame:
 
 def start_payment_totals(stream: DataFrame, result_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
+    """Write the totals of each batch's payments under ``result_path``, keyed by
+    batch id; :func:`read_payment_totals` adds them up."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        payment_totals(batch).write.mode("overwrite").parquet(f"{result_path}/batch_id={batch_id}")
+
+    return _start(stream, checkpoint, write, "append", available_now)
+
 
-    return _start(payment_totals(stream), checkpoint, write, "complete", available_now)
+def read_payment_totals(spark: SparkSession, result_path: str) -> DataFrame:
+    """The running totals over all batches so far."""
+    parts = spark.read.schema("fine_id long, paid_cents long, payments long, last_received_at timestamp").parquet(result_path)
+    return parts.groupBy("fine_id").agg(F.sum("paid_cents").alias("paid_cents"), F.sum("payments").alias("payments"),
+                                        F.max("last_received_at").alias("last_received_at"))
 
 
 # --- validated ingestion ---------------------------------------------------------------------
 
 def ingest_outcome(df: DataFrame) -> DataFrame:
     """Adds ``outcome``, ``reasons`` and the accepted label spelling."""
+    accept_repeated_keys(df.sparkSession)
     bad_type = F.col("transaction_type").isNull() | ~label("transaction_type").isin(list(TRANSACTION_TYPES))
     bad_json = F.coalesce(~json_is_valid("details"), F.lit(False))
     reasons = F.filter(F.array(F.when(bad_type, F.lit("enum:transaction_type")),
@@ -93,23 +101,25 @@ def ingest_outcome(df: DataFrame) -> DataFrame:
     )
 
 
-def start_ingest(stream: DataFrame, log_path: str, quarantine_path: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Validate the log stream, drop replays by ``log_id`` and append each
-    batch's accepted rows to ``log_path`` and the rest, with reasons, to
-    ``quarantine_path``, both partitioned by batch id."""
+def start_ingest(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Validate the log stream, drop replays by ``log_id`` and write each batch
+    once, under its batch id: accepted rows in ``outcome=accepted``, the rest in
+    ``outcome=quarantined`` with their ``reasons``."""
     cols = spec("transaction_log").column_names
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = ingest_outcome(batch)
-        judged.filter(F.col("outcome") == "accepted").select(*cols).write.mode("overwrite").parquet(
-            f"{log_path}/batch_id={batch_id}")
-        judged.filter(F.col("outcome") == "quarantined").select(*cols, "reasons").write.mode("overwrite").parquet(
-            f"{quarantine_path}/batch_id={batch_id}")
+        ingest_outcome(batch).select(*cols, "reasons", "outcome").write.mode("overwrite").partitionBy("outcome").parquet(
+            f"{out_path}/batch_id={batch_id}")
 
     return _start(stream.dropDuplicates(["log_id"]), checkpoint, write, "append", available_now)
 
 
+def read_ingested(spark: SparkSession, out_path: str) -> DataFrame:
+    """All rows ingested so far, with ``reasons`` and ``outcome``."""
+    schema = spec("transaction_log").struct().add("reasons", ArrayType(StringType())).add("outcome", "string")
+    return spark.read.schema(schema).parquet(out_path)
+
+
 # Reference SQL (DuckDB dialect): what ingestion converges to over the table.
 INGEST_TRANSACTION_STREAM_SQL = """
 WITH d AS (SELECT DISTINCT * FROM transaction_log),
