@@ -36,6 +36,17 @@ class Rule:
     least: int = 1
 
 
+# A private key: its first line with all up to its last line or, where that is
+# missing, with header fields and base64 lines.  These may be indented, quoted,
+# or one string with escaped line breaks.  Possessive repeats keep long keys
+# off the stack.
+_GAP = r"""(?:[\s>#*|"',]|\+(?=\s))"""
+_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:"
+        r"[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+        rf"|(?:{_GAP}*+[A-Z][A-Za-z-]*+:\x20[^\n\\]*+)*+(?:{_GAP}*+[A-Za-z0-9+/=\\]{{16,}}+)++"
+        rf"""(?:{_GAP}++[A-Za-z0-9+/\\]++(?:=++|(?=[\r\n"',-]|$)))?(?:{_GAP}++=[A-Za-z0-9+/]{{4}})?"""
+        r")?")
+
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
@@ -45,7 +56,7 @@ RULES = (
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{20,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _KEY),
     Rule("url_login", r"[a-z][a-z0-9+]{1,15}://[^\s:@/]{1,64}:[^\s:@/]{3,64}@"),
 )
 BASE_KINDS = ("assign", "access", "hex")
