@@ -51,13 +51,13 @@ RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("github", r"(?:gh[pousr]|github_pat)_(?:(?<=_pat_)[A-Za-z0-9_]{36,}|[A-Za-z0-9]{36,})"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{20,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("private_key", _KEY),
-    Rule("url_login", r"[a-z][a-z0-9+]{1,15}://[^\s:@/]{1,64}:[^\s:@/]{3,64}@"),
+    Rule("url_login", r"[a-z][a-z0-9+]{1,15}://[^\s:@/]++:[^\s:@/]{3,}+@"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 STRINGS = 64  # alternatives of one piece of an expression that are followed
