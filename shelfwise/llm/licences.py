@@ -1,6 +1,6 @@
 """Licences named or quoted in documents.
 
-Texts are cut into sentences, which are folded to plain lower-case words.
+Texts are folded to plain lower-case words and the marks that end a sentence.
 Known sentences of licence texts and notices have an identifier each; what a
 document says is then a short sequence of identifiers, and each licence is a
 rule about their order.  The longest rule wins, so a full licence text is not
@@ -9,6 +9,7 @@ reported again for the notice inside it.
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.sources.tables import table_path
 
-# Sentences of public licence texts and notices, folded as `sentences` does.
+# Sentences of public licence texts and notices, in words as `known_sentences` folds them.
 SENTENCES = {
     "all rights reserved": "rights",
     "licensed under the apache license version 2.0": "apache_ref",
@@ -36,6 +37,12 @@ SENTENCES = {
     "following disclaimer": "bsd_source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
     "following disclaimer in the documentation and or other materials provided with the distribution": "bsd_binary",
+    "all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement": "bsd_advertising",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission": "bsd_names",
+    "the name of the author may not be used to endorse or promote products derived from this software without "
+    "specific prior written permission": "bsd_names",
     "licensed under the bsd license": "bsd_ref",
     "this work is licensed under the gnu general public license version 3": "gpl3_ref",
     "licensed under the gnu general public license version 3": "gpl3_ref",
@@ -61,6 +68,8 @@ SENTENCES = {
 
 # Licence and the identifiers that stand one after the other for it, longest first.
 RULES = (
+    ("BSD-4-Clause", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_advertising", "bsd_names")),
+    ("BSD-3-Clause", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_names")),
     ("Apache-2.0", ("apache_notice", "apache_use", "apache_copy")),
     ("BSD-2-Clause", ("bsd_grant", "bsd_source", "bsd_binary")),
     ("GPL-3.0-or-later", ("gpl3_notice", "gpl_warranty")),
@@ -83,12 +92,23 @@ RULES = (
 )
 
 
-def sentences(text: Column) -> Column:
-    """Sentences of a text as lower-case words of letters, digits and inner
-    full stops, one space between them.  A line break ends a sentence."""
+# Where a sentence may begin or end: at "|", which stands for its end or a blank
+# line, and also at a line break, colon or semicolon, which may as well be inside.
+_EDGE, _GAP = r"[|\n:;!?]", r"[ \n:;!?]++"
+_KNOWN = rf"(?:^|{_EDGE}) ?(" + "|".join(
+    _GAP.join(map(re.escape, s.split())) for s in sorted(SENTENCES, key=len, reverse=True)) + rf")(?= ?(?:{_EDGE}|$))"
+# The BSD licences name their holder here.
+_HOLDER = (r"neither\s++the\s++names?\s++of\s(?s:.){1,200}?\snor\s++the\s++names\s++of\s++(?:its|their|the)\s++"
+           r"contributors")
+
+
+def known_sentences(text: Column) -> Column:
+    """The known sentences of a text in order of appearance, as lower-case
+    words with one space between them, however their lines are wrapped."""
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.:;!?\n]+", " ")
-    parts = F.split(plain, r"[.:;!?]+(?=\s|$)|\n", -1)
-    return F.transform(parts, lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}.]+", " ")))
+    plain = F.regexp_replace(plain, r"[.!?][.:;!?]*+(?=\s|$)|\n(?: ?\n)++", "|")
+    plain = F.regexp_replace(plain, _HOLDER, "neither the name of the copyright holder nor the names of its contributors")
+    return F.transform(F.regexp_extract_all(plain, F.lit(_KNOWN), F.lit(1)), lambda s: F.regexp_replace(s, _GAP, " "))
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -96,13 +116,11 @@ def find_licences(docs: DataFrame) -> DataFrame:
 
     Needs ``text``; keeps all columns and adds ``licence_sentences``, the
     identifiers in order of appearance, and ``licences``, the distinct licences
-    in the order of the rules (columns of these names are replaced).  A
-    sentence wrapped over several lines is not recognised.
+    in the order of the rules (columns of these names are replaced).
     Null and empty texts have neither.
     """
     table = F.create_map(*[F.lit(x) for x in chain.from_iterable(SENTENCES.items())])
-    known = F.filter(sentences(F.coalesce(F.col("text").cast("string"), F.lit(""))),
-                     lambda s: s.isin(*SENTENCES))
+    known = known_sentences(F.coalesce(F.col("text").cast("string"), F.lit("")))
     said = docs.withColumn("licence_sentences", F.transform(known, lambda s: F.element_at(table, s)))
     # Each rule takes its identifiers out of the sequence, so shorter rules see only the rest.
     left, found = F.concat(F.lit(" "), F.array_join("licence_sentences", "  "), F.lit(" ")), []
