@@ -38,9 +38,25 @@ def _repeated_words(runs: np.ndarray, n_words: int) -> int:
     return int(twice.sum())
 
 
+def _line_key(line: bytes) -> int:
+    """The same for lines that differ only in case or white space."""
+    return xxhash.xxh3_64_intdigest(b" ".join(line.lower().split())) - 2**63
+
+
+def _without_lines(texts: pa.Array, common: pa.Array) -> pa.Array:
+    """Texts without the lines whose keys are listed for them."""
+    kept = []
+    for text, keys in zip(texts.to_pylist(), common.to_pylist()):
+        if text and keys:
+            gone = set(keys)
+            text = b"\n".join(x for x in text.encode().split(b"\n") if _line_key(x) not in gone).decode()
+        kept.append(text)
+    return pa.array(kept, pa.string())
+
+
 def _measures():
     out = fields("doc_id:long host:long version:long n_words:long word_chars:long n_symbols:long "
-                 "n_dup_lines:long n_repeat_words:long")
+                 "n_dup_lines:long n_repeat_words:long text:string")
     out = out.append(pa.field("lines", pa.list_(pa.int64()))).append(pa.field("line_words", pa.list_(pa.int32())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,13 +74,16 @@ def _measures():
             for a, b in zip(words.row_bytes[:-1].tolist(), words.row_bytes[1:].tolist()):
                 used = [x for x in words.data[a:b].tobytes().split(b"\n") if x.strip()]
                 copies.append(len(used) - len(set(used)))
-                split = [x.lower().split() for x in used]
-                lines.append([xxhash.xxh3_64_intdigest(b" ".join(x)) - 2**63 for x in split])
-                sizes.append([len(x) for x in split])
+                sums: dict[int, int] = {}
+                for x in used:
+                    key = _line_key(x)
+                    sums[key] = sums.get(key, 0) + len(x.split())
+                lines.append(list(sums))
+                sizes.append(list(sums.values()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("host"), batch.column("version"), pa.array(counts),
                  pa.array(np.diff(chars)), pa.array(np.diff(symbols)), pa.array(copies, pa.int64()),
-                 pa.array(repeated, pa.int64()), pa.array(lines, out.field("lines").type),
+                 pa.array(repeated, pa.int64()), batch.column("text"), pa.array(lines, out.field("lines").type),
                  pa.array(sizes, out.field("line_words").type)], schema=out)
 
     return run
@@ -81,7 +100,7 @@ def judge_quality(docs: DataFrame, host: str = "source", line_share: float = LIN
     occur twice or more); ``n_common_words`` (words in lines that more than
     ``line_share`` of the host's documents have, and more than
     ``line_documents``, compared without case or extra white space);
-    ``base_failed`` (under 50 words, or over half of them repeated) and
+    ``kept_text`` (the text without these lines); ``base_failed`` (under 50 words, or over half of them repeated) and
     ``kept``.  A document is kept unless ``base_failed`` or unless more than
     ``depleted`` of its words are in such common lines.
 
@@ -95,25 +114,26 @@ def judge_quality(docs: DataFrame, host: str = "source", line_share: float = LIN
         F.xxhash64("text").alias("version"), F.col("text").cast("string").alias("text"))
     measured = texts.mapInArrow(
         _measures(), "doc_id long, host long, version long, n_words long, word_chars long, n_symbols long, "
-                     "n_dup_lines long, n_repeat_words long, lines array<long>, line_words array<int>")
+                     "n_dup_lines long, n_repeat_words long, text string, lines array<long>, line_words array<int>")
     lines = measured.select("doc_id", "host", "version", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
-    lines = lines.groupBy("doc_id", "host", "version", F.col("l.lines").alias("line")).agg(
-        F.sum("l.line_words").alias("words"))
+    lines = lines.select("doc_id", "host", "version", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
     sizes = texts.groupBy("host").agg(F.count_distinct("doc_id").alias("documents"))
     spread = lines.groupBy("host", "line").agg(F.count_distinct("doc_id").alias("n")).filter(
         F.col("n") > line_documents)
     common = spread.join(sizes, "host").filter(F.col("n") > F.col("documents") * line_share).select("host", "line")
     lost = lines.join(common, ["host", "line"]).groupBy("doc_id", "host", "version").agg(
-        F.sum("words").alias("n_common_words"))
+        F.sum("words").alias("n_common_words"), F.collect_list("line").alias("common"))
     m, x = measured.drop("lines", "line_words").alias("m"), lost.alias("x")
     same = [F.col(f"m.{c}").eqNullSafe(F.col(f"x.{c}")) for c in ("doc_id", "host", "version")]
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return m.join(x, same, "left").select(
         "m.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        F.coalesce("n_common_words", F.lit(0)).alias("n_common_words"), failed.alias("base_failed")).withColumn(
+        F.coalesce("n_common_words", F.lit(0)).alias("n_common_words"),
+        F.arrow_udf(_without_lines, "string")("text", "common").alias("kept_text"), failed.alias("base_failed")).withColumn(
         "kept", ~F.col("base_failed") & (F.col("n_common_words") <= F.col("n_words") * depleted))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality measures and verdict of every document."""
-    return judge_quality(spark.read.parquet(table_path(tables_dir, "documents")))
+    """Quality measures, verdict and a digest of the kept text of every document."""
+    judged = judge_quality(spark.read.parquet(table_path(tables_dir, "documents")))
+    return judged.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
