@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.words import fields, find_words, shingles, text_slices
 from shelfwise.sources.tables import table_path
 
-LINE_SHARE = 0.01     # of a host's documents that may share a line ...
-LINE_DOCUMENTS = 20   # ... and how many documents may in any case
+LINE_DOCUMENTS = 20   # of a host that may share a line, however large the host is
 DEPLETED = 0.5        # share of words in removed lines that rejects a document
 
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -89,8 +88,8 @@ def _measures():
     return run
 
 
-def judge_quality(docs: DataFrame, host: str = "source", line_share: float = LINE_SHARE,
-                  line_documents: int = LINE_DOCUMENTS, depleted: float = DEPLETED) -> DataFrame:
+def judge_quality(docs: DataFrame, host: str = "source", line_documents: int = LINE_DOCUMENTS,
+                  depleted: float = DEPLETED) -> DataFrame:
     """Measure documents and judge them by the lines they share with others.
 
     Takes ``doc_id``, ``text`` and the ``host`` column and returns, per input
@@ -98,8 +97,7 @@ def judge_quality(docs: DataFrame, host: str = "source", line_share: float = LIN
     ``n_symbols`` (of ``#*$%&|<>``); ``n_dup_lines`` (lines equal to an earlier
     one of the text); ``n_repeat_words`` (words in three-word windows that
     occur twice or more); ``n_common_words`` (words in lines that more than
-    ``line_share`` of the host's documents have, and more than
-    ``line_documents``, compared without case or extra white space);
+    ``line_documents`` of the host's documents have, compared without case or extra white space);
     ``kept_text`` (the text without these lines); ``base_failed`` (under 50 words, or over half of them repeated) and
     ``kept``.  A document is kept unless ``base_failed`` or unless more than
     ``depleted`` of its words are in such common lines.
@@ -117,10 +115,8 @@ def judge_quality(docs: DataFrame, host: str = "source", line_share: float = LIN
                      "n_dup_lines long, n_repeat_words long, text string, lines array<long>, line_words array<int>")
     lines = measured.select("doc_id", "host", "version", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
     lines = lines.select("doc_id", "host", "version", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
-    sizes = texts.groupBy("host").agg(F.count_distinct("doc_id").alias("documents"))
-    spread = lines.groupBy("host", "line").agg(F.count_distinct("doc_id").alias("n")).filter(
-        F.col("n") > line_documents)
-    common = spread.join(sizes, "host").filter(F.col("n") > F.col("documents") * line_share).select("host", "line")
+    common = lines.groupBy("host", "line").agg(F.count_distinct("doc_id").alias("n")).filter(
+        F.col("n") > line_documents).select("host", "line")
     lost = lines.join(common, ["host", "line"]).groupBy("doc_id", "host", "version").agg(
         F.sum("words").alias("n_common_words"), F.collect_list("line").alias("common"))
     m, x = measured.drop("lines", "line_words").alias("m"), lost.alias("x")
