@@ -373,20 +373,20 @@ def references_to(parent: str) -> list[tuple[str, ForeignKey]]:
     return [(t.name, fk) for t in TABLES.values() for fk in t.foreign_keys if fk.parent == parent]
 
 
-def load_order() -> dict[str, int]:
+def load_order(tables: dict[str, TableSpec] = TABLES) -> dict[str, int]:
     """1 for a table referencing no other table, else 1 + max over its parents."""
     order: dict[str, int] = {}
 
     def level(name: str, seen: tuple[str, ...] = ()) -> int:
         if name in order:
             return order[name]
-        parents = {fk.parent for fk in TABLES[name].foreign_keys if fk.parent != name}
+        parents = {fk.parent for fk in tables[name].foreign_keys if fk.parent != name}
         if name in seen:
             raise ValueError(f"reference cycle through {name}")
         lv = 1 + max((level(p, seen + (name,)) for p in parents), default=0)
         order[name] = lv
         return lv
 
-    for n in TABLES:
+    for n in tables:
         level(n)
     return order

@@ -125,9 +125,18 @@ def check_json(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def check_primary_key(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every row whose non-NULL key occurs more than once, exact repeats too."""
-    k = key_text(list(spec.key))
-    return _colliding(df, spec, "primary_key", k, k)
+    """Every row whose non-NULL key occurs more than once, exact repeats too.
+
+    The key is all there is to report, so repeated keys are written out as often
+    as they occur instead of joining the table again."""
+    repeated = _repeated_keys(df, spec).select(key_text(list(spec.key)).alias("k"), F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    return repeated.select(F.lit(spec.name).alias("table_name"), F.lit("primary_key").alias("constraint_name"),
+                           F.col("k").alias("row_key"), F.col("k").alias("value"))
+
+
+def _repeated_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
+    keys = df.select(*spec.key).dropna()
+    return keys.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
 
 
 def check_unique(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -248,12 +257,10 @@ def all_json(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def exact_key_rules(spec: TableSpec) -> list[tuple[str, Column, Column]]:
-    """(constraint_name, group key, reported value) of every exactly-compared
-    key rule of a table: the primary key, unique columns, and the member and
-    target of a hold."""
-    k = key_text(list(spec.key))
-    rules = [("primary_key", k, k)]
-    rules += [(f"unique:{c}", F.col(c).cast("string"), F.col(c).cast("string")) for c in spec.unique]
+    """(constraint_name, group key, reported value) of the exactly-compared key
+    rules of a table besides its primary key: unique columns, and the member
+    and target of a hold."""
+    rules = [(f"unique:{c}", F.col(c).cast("string"), F.col(c).cast("string")) for c in spec.unique]
     if spec.name == "reservations":
         rules.append(("unique:member_target", hold_target(), hold_target()))
     return rules
@@ -268,13 +275,17 @@ def _keyed(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def key_collisions(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Violations of all exactly-compared key rules of a table, found with
-    one aggregation over (rule, key) and one semi-join back."""
+    """Violations of all exactly-compared key rules of a table: one aggregation
+    over its keys and, if it has other such rules, one over (rule, value) with
+    a semi-join back."""
+    primary = check_primary_key(df, spec)
+    if not exact_key_rules(spec):
+        return primary
     keyed = _keyed(df, spec)
     dup = keyed.groupBy("constraint_name", "g").agg(F.count(F.lit(1)).alias("_n")).filter(
         F.col("_n") > 1).select("constraint_name", "g")
-    return keyed.join(dup, ["constraint_name", "g"], "left_semi").select(
-        F.lit(spec.name).alias("table_name"), "constraint_name", "row_key", "value")
+    return primary.unionByName(keyed.join(dup, ["constraint_name", "g"], "left_semi").select(
+        F.lit(spec.name).alias("table_name"), "constraint_name", "row_key", "value"))
 
 
 def integrity_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -308,9 +319,12 @@ def violation_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.struct(F.lit(name).alias("constraint_name"), F.col(f"_c{i}").cast("long").alias("violations"))
                 for i, (name, _, _) in enumerate(entries)])).alias("e")).select(
                 F.lit(n).alias("table_name"), "e.constraint_name", "e.violations"))
-        groups = _keyed(df, spec).groupBy("constraint_name", "g").agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(groups.filter(F.col("_n") > 1).groupBy("constraint_name").agg(
-            F.sum("_n").alias("violations")).select(F.lit(n).alias("table_name"), "constraint_name", "violations"))
+        parts.append(_repeated_keys(df, spec).agg(F.sum("_n").alias("violations")).select(
+            F.lit(n).alias("table_name"), F.lit("primary_key").alias("constraint_name"), "violations"))
+        if exact_key_rules(spec):
+            groups = _keyed(df, spec).groupBy("constraint_name", "g").agg(F.count(F.lit(1)).alias("_n"))
+            parts.append(groups.filter(F.col("_n") > 1).groupBy("constraint_name").agg(
+                F.sum("_n").alias("violations")).select(F.lit(n).alias("table_name"), "constraint_name", "violations"))
         for c in spec.unique_ci:
             g = df.select(collated(c).alias("_g")).filter(F.col("_g").isNotNull()).groupBy("_g").agg(
                 F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)

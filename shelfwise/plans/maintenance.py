@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import label_in, label_is
 from shelfwise.functions.sequence import number_rows
 from shelfwise.model import TABLES, load_order, spec
-from shelfwise.operators import lending, reports, writes
+from shelfwise.operators import lending, merging, reports, snapshots, writes
 from shelfwise.operators.checks import row_violations
-from shelfwise.session import checkpoint_dir
+from shelfwise.session import checkpoint_dir, side_by_side
 from shelfwise.sources.sinks import write_folder
 
 
@@ -38,33 +38,30 @@ def _count_rows(spark: SparkSession, rows: list[tuple[str, DataFrame]], name_col
 # --- loading ---------------------------------------------------------------------------
 
 def load_snapshot(tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
-    """Validate each raw table row by row and write it in one pass.
+    """Validate each raw table row by row and write it.
 
-    Every row is written once under ``<out_dir>/<table>/outcome=accepted`` or
-    ``outcome=quarantined``.  Accepted rows carry their declared types with
-    enum labels rewritten to the declared spelling; quarantined rows keep
-    their stored values and list the failed rules in ``failed_constraints``.
-    Uniqueness and references are not judged here (see the checks).
+    Accepted rows go to ``<out_dir>/<table>/accepted`` with their declared
+    columns and enum labels in the declared spelling; the others go to
+    ``<out_dir>/<table>/quarantined`` with their stored values and the failed
+    rules in ``failed_constraints``.  Uniqueness and references are not judged
+    here (see the checks).
     """
     spark = next(iter(tables.values())).sparkSession
-    results = []
-    for name, df in tables.items():
-        s = spec(name)
-        failed = writes.failed_rules(s)
-        marked = df.withColumn("failed_constraints", failed).withColumn(
-            "outcome", F.when(F.size("failed_constraints") == 0, F.lit("accepted")).otherwise(F.lit("quarantined")))
-        out = marked.select(
-            *[F.when(F.col("outcome") == "accepted", writes.normalised_label(c, s.enums[c]))
-              .otherwise(F.col(c)).alias(c) if c in s.enums else F.col(c) for c in df.columns],
-            "failed_constraints", "outcome")
-        path = f"{out_dir}/{name}"
-        write_folder(out, path, partition_by=["outcome"])
-        written = spark.read.schema(out.schema).parquet(path)  # an empty table leaves no file to infer it from
-        results.append(written.groupBy().agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count(F.when(F.col("outcome") == "accepted", 1)).alias("rows_accepted"),
-            F.count(F.when(F.col("outcome") == "quarantined", 1)).alias("rows_quarantined"),
-        ).select(F.lit(name).alias("table_name"), "rows_read", "rows_accepted", "rows_quarantined"))
+
+    def load(name: str) -> DataFrame:
+        s, df = spec(name), tables[name]
+        marked = df.withColumn("failed_constraints", writes.failed_rules(s))
+        parts = {"accepted": writes.normalise_labels(marked.filter(F.size("failed_constraints") == 0), s).select(*df.columns),
+                 "quarantined": marked.filter(F.size("failed_constraints") > 0)}
+        counts = []
+        for part, rows in parts.items():
+            write_folder(rows, f"{out_dir}/{name}/{part}")
+            counts.append(spark.read.parquet(f"{out_dir}/{name}/{part}").select(F.lit(part == "accepted").alias("fine")))
+        return counts[0].unionByName(counts[1]).groupBy().agg(
+            F.count(F.lit(1)).alias("rows_read"), F.count_if("fine").alias("rows_accepted"),
+            F.count_if(~F.col("fine")).alias("rows_quarantined")).select(F.lit(name).alias("table_name"), "*")
+
+    results = side_by_side(load, tables)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -267,6 +264,38 @@ def renumber_leaf_categories(tables: Mapping[str, DataFrame], offset: int, out_d
     return _count_rows(spark, [(n, res.changed[n]) for n in ("categories", "books")], "table_name", "rows_changed")
 
 
+# --- merging members -------------------------------------------------------------------------
+
+def merge_duplicate_members(tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Merge members entered more than once under one email.
+
+    Of each group the smallest ``member_id`` stays, unchanged, and takes over
+    the others' loans, holds, fines, payments and log entries.  Writes the six
+    tables and returns one row per merged member, with the rows that changed
+    hands.  Running it on its own output merges nothing.
+    """
+    checkpoint_dir(tables["members"].sparkSession)
+    mapping = merging.same_value_groups(tables["members"], "member_id", "email").checkpoint()
+    new, report = merging.merge_rows(tables, "members", mapping)
+    for name, df in new.items():
+        write_folder(df, f"{out_dir}/{name}")
+    return report.select(F.col("old_key").alias("member_id"), F.col("new_key").alias("kept_id"), "loans", "reservations",
+                         "fines", "payments", F.col("transaction_log").alias("log_rows"))
+
+
+# --- audit trail -----------------------------------------------------------------------------
+
+def audit_snapshot_changes(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write an audit entry, with old and new values as JSON, for every row
+    inserted, deleted or changed between two snapshots; see
+    :func:`shelfwise.operators.snapshots.snapshot_changes`."""
+    spark = next(iter(new.values())).sparkSession
+    side_by_side(lambda name: write_folder(snapshots.snapshot_changes(old[name], new[name], spec(name)),
+                                           f"{out_dir}/table={name}"), new)
+    schema = ", ".join(f"{c} string" for c in ("entity", "entity_id", "action", "changed_columns", "old_values", "new_values"))
+    return spark.read.schema(schema).parquet(*[f"{out_dir}/table={name}" for name in new]).drop("old_values", "new_values")
+
+
 # --- merge -----------------------------------------------------------------------------------
 
 def upsert_books(books: DataFrame, feed: DataFrame, now: dt.datetime, out_dir: str) -> DataFrame:
@@ -337,6 +366,18 @@ def nightly_close(loans: DataFrame, reservations: DataFrame, fines: DataFrame, a
 # Reference SQL (DuckDB dialect) for the jobs' reports with their standard
 # parameters; tests compare the jobs with it.
 
+MERGE_DUPLICATE_MEMBERS_SQL = """
+WITH g AS (SELECT member_id, min(member_id) OVER (PARTITION BY lower(strip_accents(rtrim(email)))) AS kept_id
+           FROM members WHERE trim(email) <> '')
+SELECT member_id, kept_id,
+       (SELECT count(*) FROM loans x WHERE x.member_id = g.member_id) AS loans,
+       (SELECT count(*) FROM reservations x WHERE x.member_id = g.member_id) AS reservations,
+       (SELECT count(*) FROM fines x WHERE x.member_id = g.member_id) AS fines,
+       (SELECT count(*) FROM payments x WHERE x.member_id = g.member_id) AS payments,
+       (SELECT count(*) FROM transaction_log x WHERE x.member_id = g.member_id) AS log_rows
+FROM g WHERE member_id > kept_id
+"""
+
 REBUILD_INVENTORY_COUNTS_SQL = """
 WITH o AS (SELECT book_id, count(*) AS n FROM loans WHERE return_date IS NULL GROUP BY book_id),
 b AS (SELECT book_id, available_copies AS old,

@@ -11,15 +11,17 @@ output under :func:`shelfwise.session.output_dir`.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import label_is
-from shelfwise.operators import approx, checks, hierarchy, lending, lookups, reports, similarity, writes
-from shelfwise.plans import maintenance
-from shelfwise.session import output_dir
+from shelfwise.operators import approx, checks, circulation, hierarchy, lending, lookups, reports, similarity, writes
+from shelfwise.plans import loading, maintenance, migration
+from shelfwise.session import checkpoint_dir, output_dir
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables, table_path
 from shelfwise.streaming import log_stream
@@ -187,6 +189,20 @@ def loan_renewal_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.loan_renewal_patterns(Tables(spark, tables_dir)["transaction_log"])
 
 
+def peak_copies_out(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return circulation.peak_copies_out(t["books"], t["loans"], as_of)
+
+
+def also_borrowed(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return circulation.also_borrowed(Tables(spark, tables_dir)["loans"], k)
+
+
+def reconcile_loans_with_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return circulation.reconcile_loans_with_log(t["loans"], t["transaction_log"])
+
+
 # --- lending operations ----------------------------------------------------------
 
 def mark_overdue(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -301,6 +317,21 @@ def load_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.load_snapshot(Tables(spark, tables_dir), f"{output_dir(spark)}/snapshot")
 
 
+def prepare_database_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows; the others are written under ``<output>/database_load``."""
+    return loading.prepare_database_load(Tables(spark, tables_dir), f"{output_dir(spark)}/database_load")
+
+
+def merge_duplicate_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ["members", "loans", "reservations", "fines", "payments", "transaction_log"]
+    return maintenance.merge_duplicate_members(Tables(spark, tables_dir, names), f"{output_dir(spark)}/merged_members")
+
+
+def migrate_to_small_schema(spark: SparkSession, tables_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """Rows that do not fit; the others are written under ``<output>/small_schema``."""
+    return migration.migrate_to_small_schema(Tables(spark, tables_dir), now, f"{output_dir(spark)}/small_schema")
+
+
 def publish_catalog(spark: SparkSession, tables_dir: str, database: str = "library",
                     replace: bool = True) -> DataFrame:
     return maintenance.publish_catalog(Tables(spark, tables_dir), database,
@@ -321,9 +352,9 @@ def nightly_close(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
 def rebuild_inventory_counts(spark: SparkSession, tables_dir: str, now: dt.datetime = NOW) -> DataFrame:
     """Books with recomputed available copies, written to ``<output>/inventory/books``."""
     t = Tables(spark, tables_dir)
-    out = f"{output_dir(spark)}/inventory/books"
-    sinks.write_folder(lending.rebuild_inventory_counts(t["books"], t["loans"], now), out)
-    return spark.read.parquet(out).select("book_id", "available_copies", "changed")
+    rebuilt = lending.rebuild_inventory_counts(t["books"], t["loans"], now)
+    sinks.write_folder(rebuilt.drop("changed"), f"{output_dir(spark)}/inventory/books")
+    return rebuilt.select("book_id", "available_copies", "changed")
 
 
 def delete_members_restrict(spark: SparkSession, tables_dir: str,
@@ -366,12 +397,24 @@ def assign_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streams ---------------------------------------------------------------------------
 
 def _stream_dir(spark: SparkSession, job: str, tables_dir: str, table: str) -> str:
-    """A folder for the progress over one state of a table's files: a rerun
-    goes on there, and replaced files are read from the start."""
-    files = spark.read.parquet(table_path(tables_dir, table)).select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("f")).distinct()
-    n, tag = files.agg(F.count("f"), F.bit_xor("f")).first()
-    return f"{output_dir(spark)}/streams/{job}/{n}-{(tag or 0) & (2**64 - 1):016x}"
+    """A folder for a stream's progress and results.  A rerun goes on there and
+    reads only new files; once a file read before has changed or gone, the
+    stream starts over in a folder of its own."""
+    checkpoint_dir(spark)
+    root = f"{output_dir(spark)}/streams/{job}/{zlib.crc32(tables_dir.encode()):08x}"
+    now = spark.read.parquet(table_path(tables_dir, table)).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").alias("changed")).distinct()
+    try:
+        known = spark.read.parquet(f"{root}/files")
+    except AnalysisException:   # the first run
+        attempt = 0
+    else:
+        attempt = known.agg(F.max("attempt")).first()[0]
+        read = known.filter(F.col("attempt") == attempt).drop("attempt").checkpoint()
+        attempt += not read.join(now, ["path", "size", "changed"], "left_anti").isEmpty()
+    now.write.mode("overwrite").parquet(f"{root}/files/attempt={attempt}")
+    return f"{root}/{attempt}"
 
 
 def _stream_path(tables_dir: str, table: str) -> str:

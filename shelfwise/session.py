@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Made = TypeVar("Made")
+
 # Settings every job relies on: UTC session clock, adaptive execution (runtime
 # broadcast decisions, partition coalescing and skew-join splitting).
 RECOMMENDED_CONF = {
@@ -54,3 +60,11 @@ def output_dir(spark: SparkSession) -> str:
     inside the shared checkpoint folder."""
     d = spark.conf.get(OUTPUT_CONF, None)
     return (d or checkpoint_dir(spark) + "/shelfwise-output").rstrip("/")
+
+
+def side_by_side(job: Callable[[Item], Made], items: Iterable[Item], at_once: int = 4) -> list[Made]:
+    """Run one Spark job per item, some at a time, so that small tables fill the
+    gaps that large ones leave.  Results keep the items' order; the first
+    failure is raised."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(job, items))

@@ -10,8 +10,10 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfwise.model import TABLES, TableSpec
+from shelfwise.sources.text_exports import exact_cast
 
 
 def table_path(root: str, name: str) -> str:
@@ -54,14 +56,16 @@ def load_typed(spark: SparkSession, spec: TableSpec, path: str, fmt: str = "parq
     Returns ``(typed, rejected)``: ``typed`` has the declared column types;
     ``rejected`` holds the raw rows where a non-NULL value does not convert,
     with the names of the failing columns in ``failed_columns``.  Columns
-    missing from the files come back as NULL.
+    missing from the files come back as NULL.  Text converts only if the value
+    says the same as the text (see :func:`shelfwise.sources.text_exports.exact_cast`).
     """
     raw = spark.read.format(fmt).options(**options).load(path)
-    present = set(raw.columns)
+    present = {f.name: f.dataType for f in raw.schema.fields}
     casts, fails = {}, []
     for c in spec.columns:
         if c.name in present:
-            casted = F.col(c.name).try_cast(c.dtype)
+            text = isinstance(present[c.name], StringType)
+            casted = exact_cast(F.col(c.name), c.dtype) if text else F.col(c.name).try_cast(c.dtype)
             casts[c.name] = casted
             fails.append(F.when(F.col(c.name).isNotNull() & casted.isNull(), F.lit(c.name)))
         else:
