@@ -23,7 +23,8 @@ from shelfwise.llm.words import fields, text_slices
 from shelfwise.sources.tables import table_path
 
 SAMPLE_DOCUMENTS = 200        # labelled texts per language that a dictionary is made of, at most
-SAMPLE_CHARS = 2_000          # characters of each of them
+SAMPLE_CHARS = 2_000          # characters of each of them, from places spread over the text
+PLACES = 4
 DICTIONARY_BYTES = 100_000
 CHUNK_CHARS = 4_000
 NARROW = 0.01                 # lead over the runner-up, as a share of its bytes, below which a text is rejected
@@ -36,6 +37,15 @@ _SEARCH = zstandard.ZstdCompressionParameters(
     write_content_size=False, write_checksum=False, write_dict_id=False)
 
 
+def _spread_over(text: str) -> F.Column:
+    """A text of at most ``SAMPLE_CHARS`` characters, or as many from places
+    spread over a longer one."""
+    size = SAMPLE_CHARS // PLACES
+    step = (F.length(text) - size) / (PLACES - 1)
+    places = [F.substring(F.col(text), F.floor(step * k).cast("int") + 1, F.lit(size)) for k in range(PLACES)]
+    return F.when(F.length(text) <= SAMPLE_CHARS, F.col(text)).otherwise(F.concat_ws(" ", *places))
+
+
 def learn_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> dict[str, bytes]:
     """A dictionary for each language of ``labelled`` (``text``, ``lang``).
 
@@ -46,7 +56,7 @@ def learn_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> d
     """
     sample = (labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
               .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .select("lang", F.xxhash64("text").alias("chosen"), F.substring("text", 1, SAMPLE_CHARS).alias("text")))
+              .select("lang", F.xxhash64("text").alias("chosen"), _spread_over("text").alias("text")))
     first = Window.partitionBy("lang").orderBy("chosen", "text")
     sample = sample.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= documents)
     texts: dict[str, list[str]] = {}
@@ -56,14 +66,21 @@ def learn_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> d
 
 
 def _letters(text: str) -> str:
-    """Lower-case words of letters with single spaces between them."""
-    return _NO_LETTERS.sub(" ", text.lower()).strip()
+    """Lower-case words of letters with single spaces between them; empty for
+    texts of number signs like fractions, which count as word characters."""
+    words = _NO_LETTERS.sub(" ", text.lower()).strip()
+    return words if any(map(str.isalpha, words)) else ""
 
 
 def _cut_dictionary(parts: list[str]) -> bytes:
     """An even share of each text, so that one long text doesn't fill it."""
-    share = max(DICTIONARY_BYTES // max(len(parts), 1), 500)
-    return b" ".join(_letters(p).encode()[:share] for p in parts)[:DICTIONARY_BYTES]
+    share = max(DICTIONARY_BYTES // max(len(parts), 1), 500) // PLACES
+
+    def cut(data: bytes) -> bytes:
+        step = max(len(data) - share, 0) // (PLACES - 1)
+        return data if len(data) <= PLACES * share else b"".join(data[k * step:k * step + share] for k in range(PLACES))
+
+    return b" ".join(cut(_letters(p).encode()) for p in parts)[:DICTIONARY_BYTES]
 
 
 class LanguageModel:

@@ -197,23 +197,31 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, district: int = DIS
     """
     checkpoint_dir(pieces.sparkSession)
     open_pieces = pieces.select("doc_id", "piece", "start", "length", "ids_crc32").checkpoint()
-    done, number = None, 0
+    done, round_, before = None, 0, None
     while True:
         districts = -(-open_pieces.count() // district) or 1
         # The rows are on disk, so their numbers are the same if a task runs again.
-        packed = open_pieces.withColumn(
-            "district", F.pmod(F.monotonically_increasing_id(), F.lit(districts))).groupBy("district").applyInArrow(
+        # A number is a partition and a place in it; each partition deals its rows
+        # out from a district of its own, so that all districts get alike many.
+        row = F.monotonically_increasing_id()
+        dealt = F.pmod(F.xxhash64(F.shiftright(row, 33), F.lit(round_)), F.lit(districts)) + row.bitwiseAND(2**33 - 1)
+        packed = open_pieces.withColumn("district", F.pmod(dealt, F.lit(districts))).groupBy("district").applyInArrow(
             _pack(capacity), _PIECE + ", district long, slot long, offset long, filled long")
-        packed = packed.withColumn("sequence_id", (F.lit(number) + F.col("district")) * district + F.col("slot"))
-        packed = packed.select(*open_pieces.columns, "sequence_id", "offset", "filled").checkpoint()
+        # Room for 2^24 sequences of a district, 2^32 districts and 2^7 rounds.
+        number = F.lit(round_ << 56) + F.shiftleft("district", 24) + F.col("slot")
+        packed = packed.select(*open_pieces.columns, number.alias("sequence_id"), "offset", "filled").checkpoint()
         full = packed if districts == 1 else packed.filter(F.col("filled") >= 0.99 * capacity)
+        if districts > 1:
+            left = packed.filter(F.col("filled") < 0.99 * capacity)
+            # Every sequence has one piece at its start.
+            sequences, taken = packed.filter("offset = 0").agg(
+                F.count(F.lit(1)), F.count_if(F.col("filled") >= 0.99 * capacity)).first()
+            if before is not None and sequences >= before:   # dealing them anew saved nothing
+                full = packed
         done = full if done is None else done.unionByName(full)
-        if districts == 1:
+        if full is packed:
             return done.drop("filled")
-        left = packed.filter(F.col("filled") < 0.99 * capacity)
-        if left.count() > 0.5 * open_pieces.count():  # too few small pieces to fill the sequences any better
-            return done.unionByName(left).drop("filled")
-        open_pieces, number = left.select(*open_pieces.columns), number + districts
+        open_pieces, round_, before = left.select(*open_pieces.columns), round_ + 1, sequences - taken
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int = CAPACITY) -> DataFrame:

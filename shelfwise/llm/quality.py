@@ -117,8 +117,11 @@ def judge_quality(docs: DataFrame, host: str = "source", line_documents: int = L
     lines = lines.select("doc_id", "host", "version", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
     common = lines.groupBy("host", "line").agg(F.count_distinct("doc_id").alias("n")).filter(
         F.col("n") > line_documents).select("host", "line")
+    # As a set, since rows can be repeated.
     lost = lines.join(common, ["host", "line"]).groupBy("doc_id", "host", "version").agg(
-        F.sum("words").alias("n_common_words"), F.collect_list("line").alias("common"))
+        F.collect_set(F.struct("line", "words")).alias("c")).select(
+        "doc_id", "host", "version", F.col("c.line").alias("common"),
+        F.aggregate("c.words", F.lit(0).cast("long"), lambda n, x: n + x).alias("n_common_words"))
     m, x = measured.drop("lines", "line_words").alias("m"), lost.alias("x")
     same = [F.col(f"m.{c}").eqNullSafe(F.col(f"x.{c}")) for c in ("doc_id", "host", "version")]
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

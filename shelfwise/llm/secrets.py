@@ -172,7 +172,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     queries = {r.kind: mandatory_trigrams(r.pattern) for r in rules}
     trigrams = sorted({t for q in queries.values() for g in q for m in g for t in m})
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    d = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "spans"]).alias("row"),
+    d = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "spans"]).alias("row"),
                     "doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn(
         "version", F.xxhash64("text"))
     if trigrams:
