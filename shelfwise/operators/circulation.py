@@ -8,7 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import json_value, label
+from shelfwise.functions.columns import json_value, label, month_start
+from shelfwise.model import MEMBERSHIP_TYPES
 from shelfwise.operators.lookups import payload_field
 
 BUSY = 1000   # books of one member that a task pairs with the member's other books
@@ -96,6 +97,30 @@ def reconcile_loans_with_log(loans: DataFrame, log: DataFrame) -> DataFrame:
     return both.select("loan_id", F.explode(problems).alias("problem")).distinct()
 
 
+def pseudonymise_loans(loans: DataFrame, members: DataFrame, secret: str, k: int = 5) -> DataFrame:
+    """The loan history for outside researchers, without anybody's identity.
+
+    ``reader`` is a keyed digest of the member: equal for equal members, and not
+    to be worked out from the library's tables without ``secret``.  Books that
+    fewer than ``k`` different members ever borrowed are NULL, as are membership
+    types outside the declared list.  Of dates only the month of the loan and
+    ``days_kept`` remain, and rows are in order of their pseudonyms, which says
+    nothing about members or loans.  The secret is part of the query plan, so
+    event logs of the run must stay private.
+    """
+    known = members.select("member_id", label("membership_type").alias("membership_type")).dropDuplicates(["member_id"])
+    kind = F.when(F.col("membership_type").isin(*MEMBERSHIP_TYPES), F.col("membership_type"))
+    common = loans.select("book_id", "member_id").distinct().groupBy("book_id").agg(F.count("member_id").alias("n")).filter(
+        F.col("n") >= k).select("book_id", F.lit(True).alias("_common"))
+    member = F.coalesce(F.col("member_id").cast("string"), F.lit("nobody"))
+    reader = F.sha2(F.concat(F.lit(secret), F.sha2(F.concat(F.lit(secret), member), 256)), 256)
+    made = loans.join(known, "member_id", "left").join(common, "book_id", "left").select(
+        reader.alias("reader"), kind.alias("membership_type"), F.when(F.col("_common"), F.col("book_id")).alias("book_id"),
+        month_start("loan_date").alias("loan_month"), F.date_diff("return_date", "loan_date").alias("days_kept"))
+    # Spread by all published values, so that a frequent reader fills no task.
+    return made.repartition(*made.columns).sortWithinPartitions(*made.columns)
+
+
 # Reference SQL (DuckDB dialect) with the standard parameters; tests compare
 # the operators with it.
 

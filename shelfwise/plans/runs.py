@@ -11,6 +11,7 @@ output under :func:`shelfwise.session.output_dir`.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import zlib
 from decimal import Decimal
 
@@ -332,6 +333,14 @@ def migrate_to_small_schema(spark: SparkSession, tables_dir: str, now: dt.dateti
     return migration.migrate_to_small_schema(Tables(spark, tables_dir), now, f"{output_dir(spark)}/small_schema")
 
 
+def pseudonymise_loans(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """The published loan history, written to ``<output>/published_loans``.
+    Without a ``secret`` each run makes one of its own and forgets it."""
+    t, out = Tables(spark, tables_dir), f"{output_dir(spark)}/published_loans"
+    sinks.write_folder(circulation.pseudonymise_loans(t["loans"], t["members"], secret or secrets.token_hex(32)), out)
+    return spark.read.parquet(out)
+
+
 def publish_catalog(spark: SparkSession, tables_dir: str, database: str = "library",
                     replace: bool = True) -> DataFrame:
     return maintenance.publish_catalog(Tables(spark, tables_dir), database,
