@@ -8,8 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import json_value, label, month_start
+from shelfwise.functions.columns import json_value, label, month_start, tidy_label
 from shelfwise.model import MEMBERSHIP_TYPES
+from shelfwise.operators.hierarchy import category_closure
 from shelfwise.operators.lookups import payload_field
 
 BUSY = 1000   # books of one member that a task pairs with the member's other books
@@ -121,6 +122,33 @@ def pseudonymise_loans(loans: DataFrame, members: DataFrame, secret: str, k: int
     return made.repartition(*made.columns).sortWithinPartitions(*made.columns)
 
 
+def annual_statistics(loans: DataFrame, members: DataFrame, books: DataFrame, categories: DataFrame) -> DataFrame:
+    """Loans, borrowers and titles per year, by membership type and subject area.
+
+    A subject is the topmost category above a book's own; NULL for unknown books
+    and categories, and for those caught in a parent cycle.  ``by_type`` and
+    ``by_subject`` tell what a row is split by: both, one, or neither for the
+    whole year; a column that it is not split by is NULL.  Borrowers and titles
+    are counted once in each row, so they need not add up.
+
+    Loans of one member and book in a year are counted together first, so the
+    subtotals are made from far fewer rows than there are loans.
+    """
+    tops = category_closure(categories).filter(~F.col("cyclic")).groupBy("category_id").agg(
+        F.max_by("ancestor_id", "depth").alias("subject_id"))
+    subjects = books.select("book_id", "category_id").join(tops, "category_id").select("book_id", "subject_id").dropDuplicates(["book_id"])
+    types = members.select("member_id", tidy_label("membership_type").alias("membership_type")).dropDuplicates(["member_id"])
+    counted = loans.groupBy(F.year("loan_date").alias("year"), "member_id", "book_id").agg(F.count(F.lit(1)).alias("n")).join(
+        types, "member_id", "left").join(subjects, "book_id", "left")
+    year, kind, subject = F.col("year"), F.col("membership_type"), F.col("subject_id")
+    totals = counted.groupingSets([[year, kind, subject], [year, kind], [year, subject], [year]], year, kind, subject).agg(
+        (F.grouping("membership_type") == 0).alias("by_type"), (F.grouping("subject_id") == 0).alias("by_subject"),
+        F.sum("n").alias("loans"), F.count_distinct("member_id").alias("borrowers"), F.count_distinct("book_id").alias("titles"))
+    names = categories.select(F.col("category_id").alias("subject_id"), F.col("category_name").alias("subject_name")).dropDuplicates(["subject_id"])
+    return totals.join(names, "subject_id", "left").select(
+        "year", "by_type", "by_subject", "membership_type", "subject_id", "subject_name", "loans", "borrowers", "titles")
+
+
 # Reference SQL (DuckDB dialect) with the standard parameters; tests compare
 # the operators with it.
 
@@ -161,3 +189,24 @@ UNION ALL SELECT loan_id, 'return_not_recorded' FROM j WHERE return_date IS NULL
 UNION ALL SELECT loan_id, 'renewals_differ' FROM j WHERE renewal_count <> n
 UNION ALL SELECT loan_id, 'unknown_loan' FROM g WHERE loan_id NOT IN (SELECT loan_id FROM loans)
 """
+
+ANNUAL_STATISTICS_SQL = """
+WITH RECURSIVE w AS (
+  SELECT category_id AS start, category_id AS top, [category_id] AS seen FROM categories
+  UNION ALL
+  SELECT start, p.category_id, list_append(seen, p.category_id) FROM w JOIN categories c ON c.category_id = w.top
+  JOIN categories p ON p.category_id = c.parent_category_id
+  WHERE len(seen) = len(list_distinct(seen))),
+cyclic AS (SELECT DISTINCT start FROM w WHERE len(seen) > len(list_distinct(seen))),
+tops AS (SELECT start AS category_id, arg_max(top, len(seen)) AS subject_id FROM w
+         WHERE start NOT IN (SELECT start FROM cyclic) GROUP BY start),
+l AS (SELECT CAST(year(loan_date) AS INTEGER) AS year, lower(trim(m.membership_type)) AS membership_type, subject_id,
+             l.member_id, l.book_id
+      FROM loans l LEFT JOIN members m ON m.member_id = l.member_id LEFT JOIN books b ON b.book_id = l.book_id
+      LEFT JOIN tops t ON t.category_id = b.category_id),
+g AS (SELECT year, grouping(membership_type) = 0 AS by_type, grouping(subject_id) = 0 AS by_subject, membership_type,
+             subject_id, count(*) AS loans, count(DISTINCT member_id) AS borrowers, count(DISTINCT book_id) AS titles
+      FROM l GROUP BY GROUPING SETS ((year, membership_type, subject_id), (year, membership_type), (year, subject_id), (year)))
+SELECT year, by_type, by_subject, membership_type, subject_id, category_name AS subject_name, loans, borrowers, titles
+FROM g LEFT JOIN categories c ON c.category_id = g.subject_id
+"""

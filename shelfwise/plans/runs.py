@@ -199,6 +199,11 @@ def also_borrowed(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame
     return circulation.also_borrowed(Tables(spark, tables_dir)["loans"], k)
 
 
+def annual_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return circulation.annual_statistics(t["loans"], t["members"], t["books"], t["categories"])
+
+
 def reconcile_loans_with_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return circulation.reconcile_loans_with_log(t["loans"], t["transaction_log"])
