@@ -9,9 +9,12 @@ three quarters (Jaccard similarity), and groups are the connected components.
    value.  Neighbours that share a prefix are candidates.  In a sparse region
    the shared prefix is short and everything in it is compared; in a crowded
    one each document meets its nearest neighbours, which share a longer one.
-   Estimated similarity well below the limit is enough here, so these rough
-   clusters hold every true link.
-3. Within a rough cluster, the full shingle sets are compared exactly, in
+   Estimated similarity well below the limit is enough here.
+3. Documents of a crowded region may miss a partner that stands further away.
+   Two sets that overlap enough always share one of their rarest shingles, so
+   these documents also meet through those, however many there are.  The rough
+   clusters then hold every true link.
+4. Within a rough cluster, the full shingle sets are compared exactly, in
    blocks of bounded size, and only links that join two groups are returned:
    a group of thousands of copies never becomes a table of pairs.
 """
@@ -34,6 +37,7 @@ SIGNATURE = 96      # MinHash values per document
 ORDERS = 16         # sorted orders of a signature
 PREFIX = 2          # values that neighbours share at least
 NEIGHBOURS = 1024   # compared before a document in a crowded region
+COUNTERS = 1 << 16  # counts that tell common shingles from rare ones
 BLOCK = 1024        # documents of a cluster compared in one task at a time
 
 _SEEDS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
@@ -70,15 +74,19 @@ def _signatures(width: int):
     return run
 
 
-def _sorted_neighbours(limit: int):
+def _sorted_neighbours(limit: int, reach: int | None = None):
     """Links between similar neighbours in sorted order; of each region that
-    shares a prefix, only those that join two groups seen so far."""
-    out = fields("a:long b:long")
+    shares a prefix, only those that join two groups seen so far.
+
+    With ``reach``, a document meets only that many before it.  The documents of
+    a region with more than that follow as rows with ``region`` and no ``b``."""
+    out = fields("a:long b:long region:long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        region, ids, rows, groups = None, None, None, None
+        region, size, ids, rows, groups = None, 0, None, None, None
         for batch in batches:
             found: list[tuple[int, int]] = []
+            crowded: list[np.ndarray] = []
             keys = batch.column("region").to_numpy()
             docs = batch.column("id").to_numpy()
             signs = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
@@ -88,7 +96,8 @@ def _sorted_neighbours(limit: int):
             for j in np.flatnonzero(several):
                 lo, hi = cuts[j], cuts[j + 1]
                 if keys[lo] != region:
-                    region, ids, rows, groups = keys[lo], docs[:0], signs[:0], docs[:0]
+                    region, size, ids, rows, groups = keys[lo], 0, docs[:0], signs[:0], docs[:0]
+                before, size = size, size + hi - lo
                 if hi - lo == 1 and not len(ids):
                     ids, rows, groups = docs[lo:hi], signs[lo:hi], docs[lo:hi]
                     continue
@@ -96,20 +105,93 @@ def _sorted_neighbours(limit: int):
                 ids, rows = np.concatenate([ids, docs[lo:hi]]), np.concatenate([rows, signs[lo:hi]])
                 groups = np.concatenate([groups, docs[lo:hi]])
                 for i in range(seen, len(ids)):
-                    start = max(0, i - NEIGHBOURS)
+                    start = max(0, i - reach) if reach else 0
                     near = start + np.flatnonzero((rows[start:i] == rows[i]).sum(1) >= limit)
                     if len(near):
                         joined, at = np.unique(groups[near], return_index=True)
                         found += [(ids[i], ids[near[x]]) for x in at]
                         groups[np.isin(groups, joined)] = groups[i]
-                ids, rows, groups = ids[-NEIGHBOURS:], rows[-NEIGHBOURS:], groups[-NEIGHBOURS:]
+                if reach and size > reach:
+                    new = ids[seen if before > reach else 0:]
+                    crowded.append(np.stack([new, np.full(len(new), region)], axis=1))
+                    ids, rows, groups = ids[-reach:], rows[-reach:], groups[-reach:]
             if found:
                 pairs = np.array(found, dtype=np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=out)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.nulls(len(pairs), pa.int64())], schema=out)
+            if crowded:
+                marks = np.concatenate(crowded)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(marks[:, 0]), pa.nulls(len(marks), pa.int64()), pa.array(marks[:, 1])], schema=out)
 
     return run
 
 
+def _shingle_counts(width: int):
+    """How many documents have shingles of each counter."""
+    out = fields("counter:long n:long")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in (s for b in batches for s in text_slices(b)):
+            words = find_words(batch.column("text"))
+            runs, first = shingles(words, words.hashes(lower=True), width)
+            for a, b in zip(first[:-1], first[1:]):
+                total += np.bincount((np.unique(runs[a:b]) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], schema=out)
+
+    return run
+
+
+def _rare_shingles(width: int, percent: int, counts: np.ndarray):
+    """The rarest shingles of every document, so many that two documents which
+    are similar enough have one in common."""
+    out = fields("shingle:long id:long cluster:long")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (s for b in batches for s in text_slices(b)):
+            words = find_words(batch.column("text"))
+            runs, first = shingles(words, words.hashes(lower=True), width)
+            rare = []
+            for a, b in zip(first[:-1], first[1:]):
+                known = np.unique(runs[a:b])
+                order = np.lexsort((known, counts[(known % np.uint64(COUNTERS)).astype(np.int64)]))
+                rare.append(known[order[: len(known) - -(-percent * len(known) // 100) + 1]])
+            at = pa.array(np.repeat(np.arange(len(rare)), [len(r) for r in rare]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(rare).view(np.int64)), batch.column("id").take(at),
+                 batch.column("cluster").take(at)], schema=out)
+
+    return run
+
+
+def _distant_links(texts: DataFrame, sets: DataFrame, crowded: DataFrame, rough: DataFrame, limit: int, percent: int,
+                   width: int) -> DataFrame:
+    """Links between the rough clusters of crowded regions, found through rare
+    shingles.  A region that is one cluster already has nothing left to find."""
+    placed = crowded.join(rough, "id", "left").select("id", "region", F.coalesce("component", "id").alias("cluster"))
+    several = placed.groupBy("region").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).filter(
+        "low < high")
+    open_docs = placed.join(several, "region", "left_semi").select("id", "cluster").distinct().checkpoint()
+    open_texts = texts.join(open_docs, texts.doc_id == open_docs.id).select("id", "cluster", "text")
+
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for row in (open_texts.mapInArrow(_shingle_counts(width), "counter long, n long")
+                .groupBy("counter").agg(F.sum("n").alias("n")).collect()):  # at most COUNTERS rows
+        counts[row["counter"]] = row["n"]
+    rare = open_texts.mapInArrow(_rare_shingles(width, percent, counts), "shingle long, id long, cluster long")
+    shared = rare.groupBy("shingle").agg(
+        F.min("cluster").alias("low"), F.max("cluster").alias("high"), F.count(F.lit(1)).alias("n")).filter(
+        "low < high").select("shingle", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    # Every two blocks of the documents with one shingle meet in a region of their own.
+    meet = rare.join(shared, "shingle").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "id", F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")).alias("region"))
+    return (meet.join(sets.select("id", "signature"), "id").repartition("region").sortWithinPartitions("region", "id")
+            .mapInArrow(_sorted_neighbours(limit), "a long, b long, region long").select("a", "b"))
+
+
 def _shingle_sets(width: int):
     out = fields("id:long cluster:long blocks:long shingles:binary")
 
@@ -160,7 +242,7 @@ def _exact_links(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Group documents whose shingle sets have Jaccard similarity of at least
     ``percent`` / 100, over whole texts, ignoring the case of A-Z.
 
@@ -173,6 +255,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     under one id count as parts of one document.  Rows without an id
     are grouped by their text; they are kept only where no row of their group
     has an id.  An empty table gives an empty result.
+
+    ``neighbours`` is how many documents one meets in a sorted order; it moves
+    work between the two searches and loses no link.
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"),
@@ -192,9 +277,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     # Four standard errors of the estimate below the limit.
     share = percent / 100
     limit = int(SIGNATURE * (share - 4 * (share * (1 - share) / SIGNATURE) ** 0.5))
-    rough = connected_components(
-        forest.repartition("region").sortWithinPartitions("region", "rest", "id")
-        .mapInArrow(_sorted_neighbours(limit), "a long, b long"))
+    near = (forest.repartition("region").sortWithinPartitions("region", "rest", "id")
+            .mapInArrow(_sorted_neighbours(limit, neighbours), "a long, b long, region long").checkpoint())
+    rough = connected_components(near.filter("b is not null").select("a", "b"))
+    crowded = near.filter("b is null").select(F.col("a").alias("id"), "region")
+    if not crowded.isEmpty():
+        distant = _distant_links(texts, sets, crowded, rough, limit, percent, width)
+        rough = connected_components(rough.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(distant))
 
     blocks = rough.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     members = rough.join(blocks, "component").select("id", F.col("component").alias("cluster"), "blocks")

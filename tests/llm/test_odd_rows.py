@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import plain_versions as plain
 import pytest
 
-from shelfwise.llm import language, packing, quality, secrets
+from shelfwise.llm import language, near_duplicates, packing, quality, secrets
 
 
 def test_a_document_given_twice_loses_no_more_lines(spark):
@@ -77,3 +78,22 @@ def test_crossover_keeps_injected_sequences_and_every_piece():
         child = packing.crossover(one, two, sizes, 4096, rng)
         assert sorted(i for b in child for i in b) == list(range(7))
         assert all(sum(sizes[i] for i in b) <= 4096 for b in child)
+
+
+def test_similar_pairs_among_many_texts_from_one_template(spark, monkeypatch):
+    # One order that is one region leaves most of the pairs to their rare shingles.
+    monkeypatch.setattr(near_duplicates, "ORDERS", 1)
+    monkeypatch.setattr(near_duplicates, "PREFIX", 0)
+    # Every text shares most words with all others; two in a row are just similar enough, or just not.
+    rng = random.Random(11)
+    template, rows = plain.prose(rng, 70), []
+    for pair in range(90):
+        own = plain.prose(rng, 50)
+        changed = 16 if pair % 3 else 18
+        rows += [(2 * pair, " ".join(template + own)),
+                 (2 * pair + 1, " ".join(template + own[:-changed] + plain.prose(rng, changed)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    expected = plain.near_duplicates(rows)
+    assert sum(not kept for _, _, kept in expected.values()) == 60
+    found = near_duplicates.near_duplicates(docs, neighbours=1).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected
