@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import label_is
-from shelfwise.operators import approx, checks, circulation, hierarchy, lending, lookups, reports, similarity, writes
+from shelfwise.operators import (approx, checks, circulation, hierarchy, lending, lookups, reports, settlement, similarity,
+                                 writes)
 from shelfwise.plans import loading, maintenance, migration
 from shelfwise.session import checkpoint_dir, output_dir
 from shelfwise.sources import sinks
@@ -235,6 +236,11 @@ def fine_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lending.fine_balances(t["fines"], t["payments"])
 
 
+def settle_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return settlement.settle_payments(t["fines"], t["payments"])
+
+
 def double_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lending.double_loans(Tables(spark, tables_dir)["loans"])
 
