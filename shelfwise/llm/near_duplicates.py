@@ -12,8 +12,9 @@ three quarters (Jaccard similarity), and groups are the connected components.
    Estimated similarity well below the limit is enough here.
 3. Documents of a crowded region may miss a partner that stands further away.
    Two sets that overlap enough always share one of their rarest shingles, so
-   these documents also meet through those, however many there are.  The rough
-   clusters then hold every true link.
+   these documents also meet through those, however many there are.  A link
+   at the very limit is missed in some 48 of a million cases, where its
+   signatures differ far more than the sets do.
 4. Within a rough cluster, the full shingle sets are compared exactly, in
    blocks of bounded size, and only links that join two groups are returned:
    a group of thousands of copies never becomes a table of pairs.
@@ -257,7 +258,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, neighbou
     has an id.  An empty table gives an empty result.
 
     ``neighbours`` is how many documents one meets in a sorted order; it moves
-    work between the two searches and loses no link.
+    work between the two searches and limits neither.
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"),
