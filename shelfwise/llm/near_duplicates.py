@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -40,6 +40,7 @@ PREFIX = 2          # values that neighbours share at least
 NEIGHBOURS = 1024   # compared before a document in a crowded region
 COUNTERS = 1 << 16  # counts that tell common shingles from rare ones
 BLOCK = 1024        # documents of a cluster compared in one task at a time
+MARKS = 1 << 25     # bits that tell which texts are needed again (4 MB)
 
 _SEEDS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
 
@@ -128,6 +129,24 @@ def _sorted_neighbours(limit: int, reach: int | None = None):
     return run
 
 
+def _texts_of(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Join the texts of the ``chosen`` ids to them.
+
+    Mostly few texts are needed again.  A bitmap of fixed size, with one bit set
+    for each chosen id, keeps nearly all others out of the shuffle."""
+
+    def mark(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(MARKS)) + 1
+
+    marks = chosen.groupBy(F.bitmap_bucket_number(mark("id")).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(mark("id"))).alias("bits"))
+    place = F.bitmap_bit_position(mark("doc_id")).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    needed = texts.join(F.broadcast(marks), F.bitmap_bucket_number(mark("doc_id")) == F.col("part")).filter(
+        F.getbit(byte, place % 8) == 1).select("doc_id", "text")
+    return needed.join(chosen, F.col("doc_id") == F.col("id")).select(*chosen.columns, "text")
+
+
 def _shingle_counts(width: int):
     """How many documents have shingles of each counter."""
     out = fields("counter:long n:long")
@@ -175,7 +194,7 @@ def _distant_links(texts: DataFrame, sets: DataFrame, crowded: DataFrame, rough:
     several = placed.groupBy("region").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).filter(
         "low < high")
     open_docs = placed.join(several, "region", "left_semi").select("id", "cluster").distinct().checkpoint()
-    open_texts = texts.join(open_docs, texts.doc_id == open_docs.id).select("id", "cluster", "text")
+    open_texts = _texts_of(texts, open_docs)
 
     counts = np.zeros(COUNTERS, dtype=np.int64)
     for row in (open_texts.mapInArrow(_shingle_counts(width), "counter long, n long")
@@ -288,8 +307,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, neighbou
 
     blocks = rough.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     members = rough.join(blocks, "component").select("id", F.col("component").alias("cluster"), "blocks")
-    members = texts.join(members, texts.doc_id == members.id).select("id", "cluster", "blocks", "text")
-    compared = members.mapInArrow(
+    compared = _texts_of(texts, members).mapInArrow(
         _shingle_sets(width), "id long, cluster long, blocks long, shingles binary").withColumn(
         "block", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
