@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import label_is
-from shelfwise.operators import (approx, checks, circulation, hierarchy, lending, lookups, reports, settlement, similarity,
-                                 writes)
+from shelfwise.operators import (approx, checks, circulation, hierarchy, hold_forecast, lending, lookups, reports, settlement,
+                                 similarity, writes)
 from shelfwise.plans import loading, maintenance, migration
 from shelfwise.session import checkpoint_dir, output_dir
 from shelfwise.sources import sinks
@@ -265,6 +265,11 @@ def hold_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lending.hold_candidates(t["reservations"], t["copies"], t["loans"])
 
 
+def forecast_hold_dates(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, loan_days: int = 14) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return hold_forecast.forecast_hold_dates(t["reservations"], t["copies"], t["loans"], as_of, loan_days)
+
+
 def allocate_holds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allocations, written to ``<output>/allocate_holds`` for pickup notices."""
     t = Tables(spark, tables_dir)
