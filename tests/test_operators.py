@@ -159,6 +159,33 @@ def test_duplicate_titles_equals_all_pairs(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def _exchanges_above_inner_joins(df) -> int:
+    """Most shuffles that rows pass after an inner join of the query."""
+    above, most = [], 0
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(re.match(r"[\s:+\-|*]*", line).group())
+        above = [(d, e) for d, e in above if d < depth]
+        if re.search(r"Join.*\bInner\b", line):
+            most = max(most, sum(e for _, e in above))
+        above.append((depth, re.match(r"[\s:+\-|*]*Exchange", line) is not None))
+    return most
+
+
+def test_candidate_titles_are_judged_without_shuffling_them(spark):
+    books = spark.createDataFrame(list(enumerate(TITLES, 1)), "book_id long, title string")
+    assert _exchanges_above_inner_joins(similarity.duplicate_titles(books, 0.8)) == 0
+
+
+def test_duplicate_titles_of_many_copies_and_common_words(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "GROUP", 2)
+    monkeypatch.setattr(similarity, "TOKEN_SETS", 2)
+    titles = TITLES * 3
+    books = spark.createDataFrame(list(enumerate(titles, 1)), "book_id long, title string")
+    g = {i: _grams(t) for i, t in enumerate(titles, 1)}
+    want = [(a, b, round(_jac(g[a], g[b]), 9)) for a, b in itertools.combinations(g, 2) if _jac(g[a], g[b]) >= 0.6]
+    assert rows(similarity.duplicate_titles(books, 0.6)) == sorted(want, key=repr)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
 def test_title_similarity_equals_brute_force(spark, threshold):
     books = spark.createDataFrame(list(enumerate(TITLES, 1)), "book_id long, title string")
