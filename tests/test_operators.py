@@ -435,6 +435,21 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, name):
     assert few == many
 
 
+def test_titles_are_shuffled_only_to_rank_the_best_of_each_probe(spark):
+    books = spark.createDataFrame(list(enumerate(TITLES, 1)), "book_id long, title string")
+    found = similarity.title_similarity(books, books.withColumnRenamed("book_id", "probe_id"), 0.3, 3)
+    assert _exchanges_above_inner_joins(found) == 1
+
+
+def test_probes_too_many_to_send_to_every_task_find_the_same_titles(spark, monkeypatch):
+    books = spark.createDataFrame(list(enumerate(TITLES * 20, 1)), "book_id long, title string")
+    probes = books.filter("book_id <= 20").withColumnRenamed("book_id", "probe_id")
+    few = rows(similarity.title_similarity(books, probes, 0.3, 3))
+    monkeypatch.setattr(similarity, "BROADCAST_PROBES", 0)
+    assert rows(similarity.title_similarity(books, probes, 0.3, 3)) == few
+    assert [r[2] for r in few if r[0] == 1] == [1, 2, 21]  # of equal titles, those with the smallest ids
+
+
 def test_title_similarity_on_snapshot_titles_equals_brute_force(spark, sf001):
     import os
     import pyarrow.parquet as pq
