@@ -43,11 +43,13 @@ def hot_books_approx(log: DataFrame, min_share: float = 0.01, floor_share: float
     A sketch estimates the number of distinct transactions, and the cut lies
     halfway between the two shares, far outside the sketch's error.  A book's
     raw rows, replays included, are at least its transactions, so only books
-    with enough raw rows get an exact distinct count.
+    with enough raw rows get an exact distinct count.  These are few however
+    long the log is, so every task gets them, and a bestseller's rows need not
+    meet in one task.
     """
     rows = log.filter(F.col("book_id").isNotNull()).select("book_id", "log_id")
     total = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg("log_id", 14))).first()[0] or 0
     cut = F.lit(total * (min_share + floor_share) / 2)
     candidates = rows.groupBy("book_id").agg(F.count(F.lit(1)).alias("raw")).filter(F.col("raw") >= cut)
-    return rows.join(candidates, "book_id", "left_semi").groupBy("book_id").agg(
+    return rows.join(F.broadcast(candidates), "book_id", "left_semi").groupBy("book_id").agg(
         F.countDistinct("log_id").cast("double").alias("est_transactions")).filter(F.col("est_transactions") >= cut)

@@ -186,6 +186,18 @@ def test_duplicate_titles_of_many_copies_and_common_words(spark, monkeypatch):
     assert rows(similarity.duplicate_titles(books, 0.6)) == sorted(want, key=repr)
 
 
+def test_a_bestsellers_log_rows_do_not_meet_in_one_task(spark):
+    log = spark.createDataFrame([(i, 1) for i in range(50)] + [(3, 1)], "log_id long, book_id long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        found = approx.hot_books_approx(log)
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+        assert rows(found) == [(1, 50.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
 def test_title_similarity_equals_brute_force(spark, threshold):
     books = spark.createDataFrame(list(enumerate(TITLES, 1)), "book_id long, title string")
