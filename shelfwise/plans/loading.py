@@ -37,8 +37,10 @@ def load_text_exports(spark: SparkSession, exports: str, out_dir: str, names: li
     def load(name: str) -> DataFrame:
         typed, rejected = load_text_export(spark, spec(name), f"{exports}/{name}")
         write_folder(typed, f"{out_dir}/{name}")
-        rejected.select("line").write.mode("overwrite").text(f"{out_dir}/rejected/{name}")
-        values = rejected.select(F.lit(name).alias("table_name"), "row_key", F.explode("bad").alias("b"))
+        aside = f"{out_dir}/rejected/{name}"
+        rejected.select("line").write.mode("overwrite").text(aside)
+        # The values to blame are looked up in the lines put aside, not in the whole export again.
+        values = load_text_export(spark, spec(name), aside)[1].select(F.lit(name).alias("table_name"), "row_key", F.explode("bad").alias("b"))
         path = f"{out_dir}/rejected_values/of={name}"
         write_folder(values.select("table_name", "b.column_name", "row_key", "b.value"), path)
         return spark.read.schema("table_name string, column_name string, row_key string, value string").parquet(path)

@@ -74,8 +74,9 @@ def write_text_export(df: DataFrame, path: str) -> None:
 def read_text_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """The exported text of each column, with ``line``, the whole line, and
     ``complete``, whether it has as many values as there are ``columns``."""
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("value").alias("line"), F.split("value", "\t", -1).alias("_v"))
+    # Exploded, so that a line is split once and not again for every use of a value.
+    lines = spark.read.schema("value string").option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"), F.explode(F.array(F.split("value", "\t", -1))).alias("_v"))
 
     def plain(v: Column) -> Column:
         def piece(p: Column) -> Column:

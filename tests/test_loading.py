@@ -217,3 +217,9 @@ def test_written_tables_have_no_extra_columns(spark, sf001):
     assert spark.read.parquet(f"{out}/snapshot/loans/accepted").columns == spec("loans").column_names
     runs.rebuild_inventory_counts(spark, sf001)
     assert spark.read.parquet(f"{out}/inventory/books").columns == spec("books").column_names
+
+
+def test_lines_of_an_export_are_split_once(spark, tmp_path):
+    (tmp_path / "fines.txt").write_text("x\n")
+    for df in text_exports.load_text_export(spark, spec("fines"), str(tmp_path)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("split(value#") == 1
