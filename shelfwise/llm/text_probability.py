@@ -1,16 +1,20 @@
 """Probability of texts under a context-mixing language model.
 
-A text is its lower-cased words and one end mark.  The model has three layers,
-each falling back on the next for what it has not seen often:
+A text is its lower-cased words and one end mark.  Frequent words have a binary
+code each, all others share one.  At every word, in order, the bits of its code
+are predicted by context mixing: predictors look up in hashed tables what
+followed the kind of document and the last one or two words; their opinions
+are added up on the logistic scale with weights that a gate (how often these
+contexts were seen) selects, and a last table corrects the sum by how such sums
+turned out before.  Which of the other words it is, three layers tell, each
+falling back on the next for what it has not seen often:
 
 * word counts in documents of the same kind (kinds are groups of frequent words
   that occur together, which mostly tells languages apart),
 * word counts in all documents,
-* a spelling model, which predicts a word bit by bit.  Predictors look up the
-  bits seen after the last zero to five letters in hashed tables; their
-  opinions are added up on the logistic scale with weights that a gate (the
-  bits of the letter known so far) selects, and a last table corrects the sum
-  by how such sums turned out before.
+* a spelling model, which mixes contexts in the same way for the bits of a
+  word's letters: those of the last zero to five letters, with the bits of the
+  letter known so far as the gate.
 
 Tables and counts are gathered from all training documents.  The weights are
 learned online: every task runs once over its words and adjusts them after each
@@ -26,10 +30,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.words import fields, mix, text_slices
+from shelfwise.llm.words import fields, find_words, mix, text_slices
 from shelfwise.session import checkpoint_dir
 from shelfwise.sources.tables import table_path
 
@@ -43,6 +48,9 @@ COMMON_WORDS = 150_000   # frequent words that tasks get as a table, at most; ot
 BATCH = 1 << 14          # letters between two adjustments of the weights
 LEVELS = 33              # steps of the last correction
 END = b"\n"              # the end mark; no word has a line break
+CODED = 255              # most frequent words, with a code each
+WORD_ORDERS = 3          # predictors of codes: contexts of 0 to 2 words
+CHUNK = 1 << 14          # words between two adjustments of the weights
 _SLOTS = 1 << TABLE_BITS
 
 
@@ -129,18 +137,14 @@ class Spelling:
 
 
 class Mixer:
-    """The spelling model: bit tables, gated weights and the last correction."""
+    """Bit tables, gated weights and the last correction."""
 
     def __init__(self, tables: np.ndarray, weights: np.ndarray | None = None, corrections: np.ndarray | None = None):
         self.tables = tables  # predictor x (times seen, times one) x slot
-        self.weights = np.full((256, ORDERS), 0.3) if weights is None else weights
+        self.weights = np.full((256, len(tables)), 0.3) if weights is None else weights
         self.corrections = np.zeros((LEVELS, 2)) if corrections is None else corrections
-
-        # What each slot says for a one, on the logistic scale: as it stands,
-        # and without one word's own zero or one.
-        seen, ones = tables[:, 0], tables[:, 1]
-        self._says = self._log_odds(seen, ones)
-        self._rest_says = np.stack([self._log_odds(seen - 1, ones), self._log_odds(seen - 1, ones - 1)], 1)
+        centres = 1 / (1 + np.exp(-np.linspace(-16, 16, LEVELS)))
+        self._refined = (self.corrections[:, 1] + 100 * centres) / (self.corrections[:, 0] + 100)
 
     @staticmethod
     def _log_odds(seen: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -148,40 +152,180 @@ class Mixer:
         return np.log((ones + np.float32(0.4)) / (np.maximum(seen - ones, 0) + np.float32(0.4)))
 
     def _mixed(self, gate: np.ndarray, opinions: list[np.ndarray]) -> np.ndarray:
-        return np.clip(sum(self.weights[:, k][gate] * x for k, x in enumerate(opinions)), -16, 16)
+        weights = self.weights.T.astype(np.float32)
+        return np.clip(sum(weights[k][gate] * x for k, x in enumerate(opinions)), -16, 16)
 
     def _level(self, odds: np.ndarray) -> np.ndarray:
-        return np.rint((odds + 16) * (LEVELS - 1) / 32).astype(np.int64)
+        return np.rint((odds + 16) * ((LEVELS - 1) / 32)).astype(np.int64)
+
+    def _adjust(self, gate: np.ndarray, bit: np.ndarray, opinions: list[np.ndarray]) -> None:
+        odds = self._mixed(gate, opinions)
+        error = bit - 1 / (1 + np.exp(-odds))
+        level = self._level(odds)
+        self.corrections[:, 0] += np.bincount(level, minlength=LEVELS)
+        self.corrections[:, 1] += np.bincount(level, bit, minlength=LEVELS)
+        for k, opinion in enumerate(opinions):
+            slope = np.bincount(gate, error * opinion, minlength=256)
+            bend = np.bincount(gate, opinion ** 2, minlength=256)
+            self.weights[:, k] += slope / (len(opinions) * (bend / 4 + 50))
+
+    def _log10(self, gate: np.ndarray, bit: np.ndarray, opinions: list[np.ndarray]) -> np.ndarray:
+        odds = self._mixed(gate, opinions)
+        one = 0.5 / (1 + np.exp(-odds)) + 0.5 * self._refined[self._level(odds)]
+        return np.log10(np.where(bit == 1, one, 1 - one))
+
+
+class SpellingMixer(Mixer):
+    """The spelling model."""
+
+    def __init__(self, tables: np.ndarray, weights: np.ndarray | None = None, corrections: np.ndarray | None = None):
+        super().__init__(tables, weights, corrections)
+
+        # What each slot says for a one, on the logistic scale: as it stands,
+        # and without one word's own zero or one.
+        seen, ones = tables[:, 0], tables[:, 1]
+        self._says = self._log_odds(seen, ones)
+        self._rest_says = np.stack([self._log_odds(seen - 1, ones), self._log_odds(seen - 1, ones - 1)], 1)
 
     def learn(self, words: list[bytes], kinds: np.ndarray) -> None:
         """Go once over the words, adjusting weights after each batch."""
         spelling = Spelling(words, kinds)
         for start in range(0, len(spelling.letters), BATCH):
             for gate, bit, slots in spelling.bits(slice(start, start + BATCH)):
-                opinions = [self._rest_says[k, bit, at] for k, at in enumerate(slots)]
-                odds = self._mixed(gate, opinions)
-                error = bit - 1 / (1 + np.exp(-odds))
-                level = self._level(odds)
-                self.corrections[:, 0] += np.bincount(level, minlength=LEVELS)
-                self.corrections[:, 1] += np.bincount(level, bit, minlength=LEVELS)
-                for k in range(ORDERS):
-                    slope = np.bincount(gate, error * opinions[k], minlength=256)
-                    bend = np.bincount(gate, opinions[k] ** 2, minlength=256)
-                    self.weights[:, k] += slope / (ORDERS * (bend / 4 + 50))
+                self._adjust(gate, bit, [self._rest_says[k, bit, at] for k, at in enumerate(slots)])
 
     def log10(self, words: list[bytes], kinds: np.ndarray) -> np.ndarray:
         """Decimal logarithm of the probability of each word's spelling."""
         spelling = Spelling(words, kinds)
         total = np.zeros(len(spelling.letters))
-        centres = 1 / (1 + np.exp(-np.linspace(-16, 16, LEVELS)))
-        refined = (self.corrections[:, 1] + 100 * centres) / (self.corrections[:, 0] + 100)
         for gate, bit, slots in spelling.bits():
-            odds = self._mixed(gate, [self._says[k, at] for k, at in enumerate(slots)])
-            one = 0.5 / (1 + np.exp(-odds)) + 0.5 * refined[self._level(odds)]
-            total += np.log10(np.where(bit == 1, one, 1 - one))
+            total += self._log10(gate, bit, [self._says[k, at] for k, at in enumerate(slots)])
         return np.add.reduceat(total, np.concatenate([[0], spelling.ends[:-1] + 1]))
 
 
+class Codes:
+    """Binary codes of frequent words, shorter for more frequent ones, and one
+    code for all others.  A code is a path through a tree: nodes and bits."""
+
+    def __init__(self, words: list[bytes], uses: list[int], others: int, markers: dict[bytes, int]):
+        self.words = frozenset(words)
+        self._kinds = np.array([-1, *[markers.get(w, -1) for w in words]])
+        hashes = find_words(pa.array([w.decode() for w in words if w != END], pa.string())).hashes()
+        of = np.array([i for i, w in enumerate(words, 1) if w != END], dtype=np.int64)
+        order = np.argsort(hashes)
+        self._hashes, self._symbols = hashes[order], of[order]
+        self._end = words.index(END) + 1 if END in self.words else 0
+        heap, above = [(n, i) for i, n in enumerate([others, *uses])], {}
+        heapq.heapify(heap)
+        node = len(heap)
+        while len(heap) > 1:
+            (m, zero), (n, one) = heapq.heappop(heap), heapq.heappop(heap)
+            above[zero], above[one] = (node, 0), (node, 1)
+            heapq.heappush(heap, (m + n, node))
+            node += 1
+        paths = []
+        for at in range(len(words) + 1):
+            path = []
+            while at in above:
+                path.append(above[at])
+                at = above[at][0]
+            paths.append(path[::-1])
+        self._lengths = np.array([len(path) for path in paths])
+        self._begins = np.cumsum(self._lengths) - self._lengths
+        steps = np.array([step for path in paths for step in path], dtype=np.int64).reshape(-1, 2)
+        self._nodes, self._bits = mix(steps[:, 0].astype(np.uint64)), steps[:, 1]
+
+    def _kinds_of(self, symbols: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+        """What :func:`kind_of` says of each text, as all markers have a code."""
+        kind = self._kinds[symbols]
+        votes = np.flatnonzero(kind >= 0)
+        return np.bincount(row[votes] * KINDS + kind[votes], minlength=rows * KINDS).reshape(rows, KINDS).argmax(1)
+
+    def _symbols_of(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self._hashes):
+            return np.zeros(len(hashes), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
+        return np.where(self._hashes[at] == hashes, self._symbols[at], 0)
+
+    def steps(self, texts: pa.Array, kinds: np.ndarray | None = None) -> Iterator[
+            tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """For each step of the code of each word and end mark: the row of its
+        text, the bit, and the table slots."""
+        found = find_words(texts)
+        ends = found.first[1:] + np.arange(len(texts))
+        starts = found.first[:-1] + np.arange(len(texts))
+        is_word = np.ones(len(texts) + len(found.starts), dtype=bool)
+        is_word[ends] = False
+        hashes = np.zeros(len(is_word), dtype=np.uint64)
+        hashes[is_word] = found.hashes(lower=True)
+        symbols = self._symbols_of(hashes)
+        symbols[ends] = self._end
+        row = np.repeat(np.arange(len(texts), dtype=np.int32), ends - starts + 1)
+        if kinds is None:
+            kinds = self._kinds_of(symbols, row, len(texts))
+        seen = np.zeros(len(row), dtype=np.uint64)
+        contexts = [mix(kinds.astype(np.uint64) + np.uint64(1))[row]]
+        for k in range(1, WORD_ORDERS):
+            seen[k:] += hashes[:-k]
+            for j in range(k):  # words that have fewer than k before them
+                seen[starts[starts + j <= ends] + j] = k * WORD_ORDERS + j
+            seen = seen * np.uint64(0xD6E8FEB86659FD93)
+            contexts.append(seen)
+        for start in range(0, len(row), CHUNK):
+            part = symbols[start:start + CHUNK]
+            lengths = self._lengths[part]
+            step = np.repeat(self._begins[part] - np.cumsum(lengths) + lengths, lengths)
+            step += np.arange(len(step))
+            node = self._nodes[step]
+            yield np.repeat(row[start:start + CHUNK], lengths), self._bits[step], [
+                ((np.repeat(c[start:start + CHUNK], lengths) + node) >> np.uint64(64 - TABLE_BITS)).view(np.int64)
+                for c in contexts]
+
+
+class WordMixer(Mixer):
+    """Predicts the codes of words from the words before them."""
+
+    @staticmethod
+    def _often(seen: np.ndarray) -> np.ndarray:
+        return (seen > 0).astype(np.uint8) + (seen > 2) + (seen > 15)
+
+    @staticmethod
+    def _gate(often: list[np.ndarray]) -> np.ndarray:
+        gate = often[0]
+        for level in often[1:]:
+            gate = gate * np.uint8(4) + level
+        return gate.astype(np.int64)
+
+    def learn(self, codes: Codes, texts: pa.Array) -> None:
+        """Go once over the texts: after each chunk, adjust weights, then count its bits.
+        The tables hold both counts in one number, ones in its upper half."""
+        for _, bit, slots in codes.steps(texts):
+            both = [self.tables[k][at] for k, at in enumerate(slots)]
+            seen = [(n & 0xFFFFFFFF).astype(np.float32) for n in both]
+            self._adjust(self._gate([self._often(n) for n in seen]), bit,
+                         [self._log_odds(n, (m >> 32).astype(np.float32)) for n, m in zip(seen, both)])
+            step = (bit << 32) + 1
+            for k, at in enumerate(slots):
+                np.add.at(self.tables[k], at, step)
+
+    def prepare(self) -> WordMixer:
+        """Look up once what each slot says; for tables that don't change any more."""
+        self._says = self._log_odds(self.tables[:, 0], self.tables[:, 1])
+        self._seen = self._often(self.tables[:, 0])
+        return self
+
+    def log10(self, codes: Codes, texts: pa.Array, kinds: np.ndarray) -> np.ndarray:
+        """Decimal logarithm of the probability of all codes of each text."""
+        total = np.zeros(len(texts))
+        for row, bit, slots in codes.steps(texts, kinds):
+            if len(row):
+                gate = self._gate([self._seen[k][at] for k, at in enumerate(slots)])
+                first = row[0]
+                sums = np.bincount(row - first, self._log10(gate, bit, [self._says[k][at] for k, at in enumerate(slots)]))
+                total[first:first + len(sums)] += sums
+        return total
+
+
 def _word_counts(markers: dict[bytes, int]):
     out = fields("word:binary kind:int uses:long")
 
@@ -205,7 +349,8 @@ def _word_counts(markers: dict[bytes, int]):
 
 
 PART = 1 << 13           # slots of a table that travel together
-LEAST_TASKS, TASK_WORDS = 6, 500_000
+WEIGHTS = -1             # in place of a part's number: weights and corrections
+LEAST_TASKS, TASK_WORDS, TASK_TOKENS = 6, 500_000, 4_000_000
 
 
 def _bit_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,6 +364,10 @@ def _bit_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at = np.concatenate([s[k] for s in slots])
                 tables[k, 0] += np.bincount(at, minlength=_SLOTS)
                 tables[k, 1] += np.bincount(at[ones], minlength=_SLOTS)
+    yield from _table_parts(tables)
+
+
+def _table_parts(tables: np.ndarray) -> Iterator[pa.RecordBatch]:
     parts = tables.astype("<i8").reshape(-1, PART)
     for i in np.flatnonzero(parts.any(1)):
         used = np.flatnonzero(parts[i])
@@ -228,6 +377,9 @@ def _bit_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _add_tables(table: pa.Table) -> pa.Table:
+    if table.column("part")[0].as_py() == WEIGHTS:
+        sums = sum(np.frombuffer(c, "<f8") for c in sorted(table.column("counts").to_pylist()))
+        return pa.table({"part": table.column("part")[:1], "counts": pa.array([sums.tobytes()])})
     total = np.zeros(PART)
     for slots, counts in zip(table.column("slots"), table.column("counts")):
         total[np.frombuffer(slots.as_py(), "<u2")] += np.frombuffer(counts.as_py(), "<i4")
@@ -253,7 +405,7 @@ def learn_spelling(words: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarr
     shared = spark.sparkContext.broadcast(tables)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, n = Mixer(shared.value), 0
+        model, n = SpellingMixer(shared.value), 0
         for batch in batches:
             if batch.num_rows:
                 model.learn(batch.column("word").to_pylist(), batch.column("kind").to_numpy())
@@ -280,8 +432,42 @@ def learn_spelling(words: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarr
     return tables, weights.reshape(256, ORDERS), corrections.reshape(LEVELS, 2)
 
 
-def _word_scores(model, uses: np.ndarray, distinct: np.ndarray, once: int, twice: int):
+def learn_contexts(texts: DataFrame, codes: Codes, n_tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tables, weights and corrections for the codes of words, from all words of
+    the texts in their order.  They have a fixed size, as in the spelling model,
+    and each task takes about ``TASK_TOKENS`` words."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, n = WordMixer(np.zeros((WORD_ORDERS, _SLOTS), dtype=np.int64)), 0
+        for batch in (s for b in batches for s in text_slices(b)):
+            model.learn(codes, batch.column("text"))
+            n += len(batch)
+        if n:
+            yield from _table_parts(np.stack([model.tables & 0xFFFFFFFF, model.tables >> 32], 1))
+            sums = np.concatenate([[n], n * model.weights.ravel(), model.corrections.ravel()])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([WEIGHTS], pa.int32()), pa.array([b""]), pa.array([sums.astype("<f8").tobytes()])],
+                names=["part", "slots", "counts"])
+
+    tables = np.zeros((WORD_ORDERS * 2 * _SLOTS // PART, PART), dtype=np.float32)
+    weights, corrections = np.full((256, WORD_ORDERS), 0.3), np.zeros((LEVELS, 2))
+    for row in texts.select("text").coalesce(max(LEAST_TASKS, -(-n_tokens // TASK_TOKENS))).mapInArrow(
+            train, "part int, slots binary, counts binary").groupBy("part").applyInArrow(
+            _add_tables, "part int, counts binary").collect():
+        if row["part"] == WEIGHTS:
+            n, *sums = np.frombuffer(row["counts"], "<f8")
+            weights = np.array(sums[:weights.size]).reshape(weights.shape) / n
+            corrections = np.array(sums[weights.size:]).reshape(corrections.shape)
+        else:
+            tables[row["part"]] = np.frombuffer(row["counts"], "<f4")
+    return tables.reshape(WORD_ORDERS, 2, _SLOTS), weights, corrections
+
+
+def _word_scores(model, uses: np.ndarray, distinct: np.ndarray, once: int, twice: int,
+                 coded: frozenset[bytes] = frozenset(), rest: np.ndarray | None = None):
     """Base and model score of every word in every kind of document it is in.
+    Words with a code score nothing here; the others share what those leave,
+    ``rest`` by kind.
 
     ``uses`` and ``distinct`` have training tokens and distinct ones by kind,
     and those of all documents at the end; ``once`` and ``twice`` are the
@@ -293,7 +479,7 @@ def _word_scores(model, uses: np.ndarray, distinct: np.ndarray, once: int, twice
     left = np.where(uses > 0, discount * distinct / np.maximum(uses, 1), 1.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = Mixer(*model.value)
+        spelling = SpellingMixer(*model.value)
         for batch in batches:
             words = batch.column("word").to_pylist()
             if not words:
@@ -308,6 +494,8 @@ def _word_scores(model, uses: np.ndarray, distinct: np.ndarray, once: int, twice
             new = np.clip(once / max(n, 1) / left[kind], 0.1, 0.95) if n else 1.0
             other = (1 - new) * (total / max(n, 1))[at] + new * spelled
             score = np.log10(np.maximum(local - discount, 0) / np.maximum(uses[kind], 1) + left[kind] * other)
+            if rest is not None:
+                score = np.where(np.array([w in coded for w in words])[at], 0.0, score - np.log10(rest[kind]))
             base = np.log10((total + 1) / (n + v + 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("word").take(pa.array(at)), pa.array(kind), pa.array((total[at] > 0).astype(np.int64)),
@@ -316,36 +504,57 @@ def _word_scores(model, uses: np.ndarray, distinct: np.ndarray, once: int, twice
     return run
 
 
-def _sums(common, markers: dict[bytes, int]):
-    """Totals of each text over common words, and its other words."""
+def _left_by(top: list, n_kinds: int, scores) -> np.ndarray:
+    """The probability that these words leave to all others, by kind of document."""
+    if not top:
+        return np.ones(n_kinds)
+    uses = [{k["kind"]: k["uses"] for k in r["kinds"]} for r in top]
+    batch = pa.RecordBatch.from_pydict({
+        "word": pa.array([bytes(r["word"]) for r in top], pa.binary()), "uses": [r["uses"] for r in top],
+        "kinds": [[{"kind": k, "uses": u.get(k, 0)} for k in range(n_kinds)] for u in uses]})
+    (found,) = scores(iter([batch]))
+    taken = np.bincount(found.column("kind").to_numpy(), 10.0 ** found.column("score").to_numpy(), minlength=n_kinds)
+    return np.maximum(1 - taken, 1e-9)
+
+
+def _sums(common, contexts, codes: Codes, markers: dict[bytes, int]):
+    """Totals of each text over codes and common words, and its other words."""
     out = fields("doc_id:long held_out:boolean kind:int n_bytes:long n_tokens:long n_known:long "
                  "base:double score:double")
     counted = pa.struct([("word", pa.binary()), ("n", pa.int64())])
     out = out.append(pa.field("others", pa.list_(counted)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, dict[bytes, tuple]] = defaultdict(dict)
-        for word, kind, *entry in zip(*(c.to_pylist() for c in common.value.columns)):
-            known[kind][word] = entry
+        known: dict[int, dict[bytes, int]] = defaultdict(dict)
+        for i, (word, kind) in enumerate(zip(*(common.value.column(c).to_pylist() for c in ("word", "kind")))):
+            known[kind][word] = i
+        # The last entry, -1, is for all other words.
+        entries = [np.append(common.value.column(c).to_numpy(), 0) for c in ("known", "base", "score")]
+        mixer = WordMixer(*contexts.value).prepare()
         for batch in (s for b in batches for s in text_slices(b)):
-            rows = []
-            for doc, learn, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "learn", "text"))):
+            n_bytes, kinds, words, uses, at, sizes = [], [], [], [], [], []
+            for text in batch.column("text").to_pylist():
                 data = (text or "").encode()
-                words = Counter(data.lower().split())
-                kind = kind_of(words, markers)
-                words[END] = 1
-                table, others = known.get(kind, {}), []
-                seen, base, score = 0, 0.0, -np.log10(max(markers.values(), default=0) + 1)
-                for w, n in words.items():
-                    entry = table.get(w)
-                    if entry is None:
-                        others.append({"word": w, "n": n})
-                    else:
-                        seen += n * entry[0]
-                        base += n * entry[1]
-                        score += n * entry[2]
-                rows.append((doc, not learn, kind, len(data), words.total(), seen, base, score, others))
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), out)], schema=out)
+                counts = Counter(data.lower().split())
+                kind = kind_of(counts, markers)
+                counts[END] = 1
+                n_bytes.append(len(data))
+                kinds.append(kind)
+                words += counts
+                uses += counts.values()
+                at += map(known[kind].get, counts, itertools.repeat(-1))
+                sizes.append(len(counts))
+            uses, at, row = np.array(uses), np.array(at), np.repeat(np.arange(len(sizes)), sizes)
+            seen, base, score = (np.bincount(row, uses * e[at], len(sizes)) for e in entries)
+            score += mixer.log10(codes, batch.column("text"), np.array(kinds)) - np.log10(max(markers.values(), default=0) + 1)
+            others = np.flatnonzero(at < 0)
+            ends = np.searchsorted(row[others], np.arange(len(sizes) + 1))
+            listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array([words[i] for i in others.tolist()], pa.binary()), pa.array(uses[others])], fields=list(counted)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pc.invert(batch.column("learn")), pa.array(kinds, pa.int32()), pa.array(n_bytes, pa.int64()),
+                 pa.array(np.bincount(row, uses, len(sizes)).astype(np.int64)), pa.array(seen.astype(np.int64)),
+                 pa.array(base), pa.array(score), listed], schema=out)
 
     return run
 
@@ -394,14 +603,21 @@ def score_texts(docs: DataFrame, learn: F.Column) -> DataFrame:
     spelling = learn_spelling(vocabulary.filter(F.col("word") != F.lit(END)).select(
         "word", F.explode("kinds").alias("k")).filter("k.uses > 0").select("word", "k.kind"), int(distinct[:-1].sum()))
     model = spark.sparkContext.broadcast(spelling)
+    known = uses, distinct, seen["once"], seen["twice"]
+    marks = F.col("word").isin(*map(F.lit, [bytearray(m) for m in markers]))
+    top = vocabulary.filter("uses > 0").orderBy(marks.desc(), F.desc("uses"), "word").limit(CODED).collect()
+    codes = Codes([bytes(r["word"]) for r in top], [r["uses"] for r in top],
+                  int(uses[-1]) - sum(r["uses"] for r in top), markers)
+    rest = _left_by(top, max(markers.values(), default=0) + 1, _word_scores(model, *known))
+    contexts = spark.sparkContext.broadcast(learn_contexts(texts.filter("learn"), codes, int(uses[-1])))
     scores = vocabulary.mapInArrow(
-        _word_scores(model, uses, distinct, seen["once"], seen["twice"]),
+        _word_scores(model, *known, codes.words, rest),
         "word binary, kind int, known long, uses long, base double, score double").checkpoint()
     common = spark.sparkContext.broadcast(_common_words(scores))
 
     # On disk, so that the row numbers are the same if a task runs again.
     sums = texts.mapInArrow(
-        _sums(common, markers),
+        _sums(common, contexts, codes, markers),
         "doc_id long, held_out boolean, kind int, n_bytes long, n_tokens long, n_known long, base double, "
         "score double, others array<struct<word:binary,n:long>>").checkpoint().withColumn(
         "row", F.monotonically_increasing_id())
