@@ -31,6 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,16 +56,31 @@ _SLOTS = 1 << TABLE_BITS
 
 
 def _frequent(words: Counter) -> list[bytes]:
-    return heapq.nsmallest(FREQUENT, words, key=lambda w: (-words[w], w))
+    least = sorted(words.values())[-FREQUENT:][:1]
+    return sorted((w for w, n in words.items() if n >= least[0]), key=lambda w: (-words[w], w))[:FREQUENT]
 
 
-def kind_of(words: Counter, markers: dict[bytes, int]) -> int:
-    """The kind whose markers a document with these word counts has most of."""
-    votes = Counter()
-    for word, kind in markers.items():
-        if word in words:
-            votes[kind] += words[word]
-    return min(votes, key=lambda k: (-votes[k], k), default=0)
+def most_marked(kind: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """The kind whose markers each text has most of, from the kind that each
+    word stands for, or -1, and the row of its text."""
+    votes = np.flatnonzero(kind >= 0)
+    return np.bincount(row[votes] * KINDS + kind[votes], minlength=rows * KINDS).reshape(rows, KINDS).argmax(1)
+
+
+def list_words(texts: pa.Array, markers: dict[bytes, int]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of a text column and the end mark; for every word and
+    end mark in it, which of them it is and the row of its text; and the kind of
+    each text."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    found = split.flatten()
+    row = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
+    some = pc.greater(pc.binary_length(found), 0)  # white space at either end of a text leaves an empty one
+    found, row = found.filter(some).dictionary_encode(), row[some.to_numpy(zero_copy_only=False)]
+    words, which = found.dictionary.cast(pa.binary()), found.indices.to_numpy()
+    marker = pc.fill_null(pc.index_in(words, pa.array(list(markers), pa.binary())), -1).to_numpy()
+    kinds = most_marked(np.array([*markers.values(), -1])[marker][which], row, len(texts))
+    return (pa.concat_arrays([words, pa.array([END], pa.binary())]), np.append(which, np.full(len(texts), len(words))),
+            np.append(row, np.arange(len(texts))), kinds)
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,13 +177,15 @@ class Mixer:
     def _adjust(self, gate: np.ndarray, bit: np.ndarray, opinions: list[np.ndarray]) -> None:
         odds = self._mixed(gate, opinions)
         error = bit - 1 / (1 + np.exp(-odds))
-        level = self._level(odds)
-        self.corrections[:, 0] += np.bincount(level, minlength=LEVELS)
-        self.corrections[:, 1] += np.bincount(level, bit, minlength=LEVELS)
+        seen = np.bincount(self._level(odds) * 2 + bit, minlength=2 * LEVELS).reshape(-1, 2)
+        self.corrections += np.stack([seen.sum(1), seen[:, 1]], 1)
+        order, sizes = np.argsort(gate.astype(np.uint8), kind="stable"), np.bincount(gate, minlength=256)
+        gates, error = np.flatnonzero(sizes), error[order]
+        first = (np.cumsum(sizes) - sizes)[gates]
         for k, opinion in enumerate(opinions):
-            slope = np.bincount(gate, error * opinion, minlength=256)
-            bend = np.bincount(gate, opinion ** 2, minlength=256)
-            self.weights[:, k] += slope / (len(opinions) * (bend / 4 + 50))
+            opinion = opinion[order].astype(np.float64)
+            slope, bend = np.add.reduceat(error * opinion, first), np.add.reduceat(opinion ** 2, first)
+            self.weights[gates, k] += slope / (len(opinions) * (bend / 4 + 50))
 
     def _log10(self, gate: np.ndarray, bit: np.ndarray, opinions: list[np.ndarray]) -> np.ndarray:
         odds = self._mixed(gate, opinions)
@@ -185,21 +203,21 @@ class SpellingMixer(Mixer):
         # and without one word's own zero or one.
         seen, ones = tables[:, 0], tables[:, 1]
         self._says = self._log_odds(seen, ones)
-        self._rest_says = np.stack([self._log_odds(seen - 1, ones), self._log_odds(seen - 1, ones - 1)], 1)
+        self._rest_says = np.stack([self._log_odds(seen - 1, ones), self._log_odds(seen - 1, ones - 1)], 2).reshape(len(tables), -1)
 
     def learn(self, words: list[bytes], kinds: np.ndarray) -> None:
         """Go once over the words, adjusting weights after each batch."""
         spelling = Spelling(words, kinds)
         for start in range(0, len(spelling.letters), BATCH):
             for gate, bit, slots in spelling.bits(slice(start, start + BATCH)):
-                self._adjust(gate, bit, [self._rest_says[k, bit, at] for k, at in enumerate(slots)])
+                self._adjust(gate, bit, [says.take(2 * at + bit) for says, at in zip(self._rest_says, slots)])
 
     def log10(self, words: list[bytes], kinds: np.ndarray) -> np.ndarray:
         """Decimal logarithm of the probability of each word's spelling."""
         spelling = Spelling(words, kinds)
         total = np.zeros(len(spelling.letters))
         for gate, bit, slots in spelling.bits():
-            total += self._log10(gate, bit, [self._says[k, at] for k, at in enumerate(slots)])
+            total += self._log10(gate, bit, [says.take(at) for says, at in zip(self._says, slots)])
         return np.add.reduceat(total, np.concatenate([[0], spelling.ends[:-1] + 1]))
 
 
@@ -235,12 +253,6 @@ class Codes:
         steps = np.array([step for path in paths for step in path], dtype=np.int64).reshape(-1, 2)
         self._nodes, self._bits = mix(steps[:, 0].astype(np.uint64)), steps[:, 1]
 
-    def _kinds_of(self, symbols: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-        """What :func:`kind_of` says of each text, as all markers have a code."""
-        kind = self._kinds[symbols]
-        votes = np.flatnonzero(kind >= 0)
-        return np.bincount(row[votes] * KINDS + kind[votes], minlength=rows * KINDS).reshape(rows, KINDS).argmax(1)
-
     def _symbols_of(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self._hashes):
             return np.zeros(len(hashes), dtype=np.int64)
@@ -262,7 +274,7 @@ class Codes:
         symbols[ends] = self._end
         row = np.repeat(np.arange(len(texts), dtype=np.int32), ends - starts + 1)
         if kinds is None:
-            kinds = self._kinds_of(symbols, row, len(texts))
+            kinds = most_marked(self._kinds[symbols], row, len(texts))  # all markers have a code
         seen = np.zeros(len(row), dtype=np.uint64)
         contexts = [mix(kinds.astype(np.uint64) + np.uint64(1))[row]]
         for k in range(1, WORD_ORDERS):
@@ -331,19 +343,15 @@ def _word_counts(markers: dict[bytes, int]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in text_slices(b, max_bytes=8_000_000)):
-            kinds: dict[int, Counter] = defaultdict(Counter)
-            for text, learn in zip(batch.column("text").to_pylist(), batch.column("learn").to_pylist()):
-                words = Counter((text or "").encode().lower().split())
-                kind = kind_of(words, markers)
-                words[END] = 1
-                if learn:
-                    kinds[kind].update(words)
-                else:  # listed too, so that they get a probability
-                    for w in words:
-                        kinds[kind][w] += 0
-            for kind, words in kinds.items():
-                yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()), pa.array([kind] * len(words), pa.int32()),
-                                                  pa.array(list(words.values()), pa.int64())], schema=out)
+            words, which, row, kinds = list_words(batch.column("text"), markers)
+            learn = batch.column("learn").to_numpy(zero_copy_only=False)
+            pair = kinds[row] * len(words) + which
+            uses = np.bincount(pair, learn[row])
+            # Words of other texts are listed too, so that they get a probability.
+            listed = np.flatnonzero(np.bincount(pair))
+            yield pa.RecordBatch.from_arrays(
+                [words.take(pa.array(listed % len(words))), pa.array(listed // len(words), pa.int32()),
+                 pa.array(uses[listed].astype(np.int64))], schema=out)
 
     return run
 
@@ -354,25 +362,27 @@ LEAST_TASKS, TASK_WORDS, TASK_TOKENS = 6, 500_000, 4_000_000
 
 
 def _bit_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tables = np.zeros((ORDERS, 2, _SLOTS), dtype=np.float64)
+    tables = np.zeros((ORDERS, _SLOTS, 2), dtype=np.int64)  # zeros and ones
     for batch in batches:
         words = batch.column("word").to_pylist()
         if words:
             _, bits, slots = zip(*Spelling(words, batch.column("kind").to_numpy()).bits())
-            ones = np.concatenate(bits) == 1
-            for k in range(ORDERS):
-                at = np.concatenate([s[k] for s in slots])
-                tables[k, 0] += np.bincount(at, minlength=_SLOTS)
-                tables[k, 1] += np.bincount(at[ones], minlength=_SLOTS)
-    yield from _table_parts(tables)
+            bit = np.concatenate(bits)
+            for table, at in zip(tables, zip(*slots)):
+                table += np.bincount(np.concatenate(at) * 2 + bit, minlength=2 * _SLOTS).reshape(-1, 2)
+    yield from _table_parts(tables.sum(2), tables[:, :, 1])
 
 
-def _table_parts(tables: np.ndarray) -> Iterator[pa.RecordBatch]:
-    parts = tables.astype("<i8").reshape(-1, PART)
+def _table_parts(seen: np.ndarray, ones: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Tables as rows for a shuffle: which slots are in use, a bit each, and their
+    counts, first the lowest byte of all, then the next, as most are small and
+    long runs of zeros take no room once compressed."""
+    parts = np.stack([seen, ones], 1).astype("<u4").reshape(-1, PART)
     for i in np.flatnonzero(parts.any(1)):
-        used = np.flatnonzero(parts[i])
+        used = parts[i] > 0
+        counts = parts[i][used].view(np.uint8).reshape(-1, 4).T
         yield pa.RecordBatch.from_arrays(
-            [pa.array([i], pa.int32()), pa.array([used.astype("<u2").tobytes()]), pa.array([parts[i][used].astype("<i4").tobytes()])],
+            [pa.array([i], pa.int32()), pa.array([np.packbits(used).tobytes()]), pa.array([counts.tobytes()])],
             names=["part", "slots", "counts"])
 
 
@@ -382,14 +392,16 @@ def _add_tables(table: pa.Table) -> pa.Table:
         return pa.table({"part": table.column("part")[:1], "counts": pa.array([sums.tobytes()])})
     total = np.zeros(PART)
     for slots, counts in zip(table.column("slots"), table.column("counts")):
-        total[np.frombuffer(slots.as_py(), "<u2")] += np.frombuffer(counts.as_py(), "<i4")
+        used = np.unpackbits(np.frombuffer(slots.as_py(), np.uint8)).astype(bool)
+        total[used] += np.ascontiguousarray(np.frombuffer(counts.as_py(), np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
     return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.astype("<f4").tobytes()])})
 
 
-def learn_spelling(words: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def learn_spelling(words: DataFrame, n_words: int) -> tuple[Broadcast, np.ndarray, np.ndarray]:
     """Tables, weights and corrections of the spelling model, from the distinct
     training words of each kind.  They have a fixed size (some ten megabytes),
-    however many words they are learned from.
+    however many words they are learned from.  The tables come as the broadcast
+    that tasks already have; the caller ends it.
 
     Each task sends tables of its own, so it takes up to ``TASK_WORDS`` words
     rather than one partition.  The weights are averaged over tasks; other
@@ -429,7 +441,7 @@ def learn_spelling(words: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarr
             weights[row["at"]] = row["v"] / row["n"]
         else:
             corrections[row["at"]] = row["v"]
-    return tables, weights.reshape(256, ORDERS), corrections.reshape(LEVELS, 2)
+    return shared, weights.reshape(256, ORDERS), corrections.reshape(LEVELS, 2)
 
 
 def learn_contexts(texts: DataFrame, codes: Codes, n_tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -443,7 +455,7 @@ def learn_contexts(texts: DataFrame, codes: Codes, n_tokens: int) -> tuple[np.nd
             model.learn(codes, batch.column("text"))
             n += len(batch)
         if n:
-            yield from _table_parts(np.stack([model.tables & 0xFFFFFFFF, model.tables >> 32], 1))
+            yield from _table_parts(model.tables & 0xFFFFFFFF, model.tables >> 32)
             sums = np.concatenate([[n], n * model.weights.ravel(), model.corrections.ravel()])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([WEIGHTS], pa.int32()), pa.array([b""]), pa.array([sums.astype("<f8").tobytes()])],
@@ -474,12 +486,13 @@ def _word_scores(model, uses: np.ndarray, distinct: np.ndarray, once: int, twice
     numbers of words that came up so often."""
     out = fields("word:binary kind:int known:long uses:long base:double score:double")
     n, v = int(uses[-1]), int(distinct[-1])
+    tables, *weights = model
     # Each word of a kind gives up this part of one use to words that are new there.
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
     left = np.where(uses > 0, discount * distinct / np.maximum(uses, 1), 1.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = SpellingMixer(*model.value)
+        spelling = SpellingMixer(tables.value, *weights)
         for batch in batches:
             words = batch.column("word").to_pylist()
             if not words:
@@ -532,28 +545,22 @@ def _sums(common, contexts, codes: Codes, markers: dict[bytes, int]):
         entries = [np.append(common.value.column(c).to_numpy(), 0) for c in ("known", "base", "score")]
         mixer = WordMixer(*contexts.value).prepare()
         for batch in (s for b in batches for s in text_slices(b)):
-            n_bytes, kinds, words, uses, at, sizes = [], [], [], [], [], []
-            for text in batch.column("text").to_pylist():
-                data = (text or "").encode()
-                counts = Counter(data.lower().split())
-                kind = kind_of(counts, markers)
-                counts[END] = 1
-                n_bytes.append(len(data))
-                kinds.append(kind)
-                words += counts
-                uses += counts.values()
-                at += map(known[kind].get, counts, itertools.repeat(-1))
-                sizes.append(len(counts))
-            uses, at, row = np.array(uses), np.array(at), np.repeat(np.arange(len(sizes)), sizes)
-            seen, base, score = (np.bincount(row, uses * e[at], len(sizes)) for e in entries)
-            score += mixer.log10(codes, batch.column("text"), np.array(kinds)) - np.log10(max(markers.values(), default=0) + 1)
-            others = np.flatnonzero(at < 0)
-            ends = np.searchsorted(row[others], np.arange(len(sizes) + 1))
+            n, (words, which, row, kinds) = len(batch), list_words(batch.column("text"), markers)
+            pair = kinds[row] * len(words) + which
+            uses, names = np.bincount(pair), words.to_pylist()
+            entry, listed = np.full(len(uses), -1), np.flatnonzero(uses)
+            entry[listed] = [known[k].get(names[w], -1) for k, w in zip(*(x.tolist() for x in divmod(listed, len(words))))]
+            at = entry[pair]
+            seen, base, score = (np.bincount(row, e[at], n) for e in entries)
+            score += mixer.log10(codes, batch.column("text"), kinds) - np.log10(max(markers.values(), default=0) + 1)
+            others, uses = np.unique((row * len(words) + which)[at < 0], return_counts=True)
+            ends = np.searchsorted(others, np.arange(n + 1) * len(words))
             listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
-                [pa.array([words[i] for i in others.tolist()], pa.binary()), pa.array(uses[others])], fields=list(counted)))
+                [words.take(pa.array(others % len(words))), pa.array(uses)], fields=list(counted)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pc.invert(batch.column("learn")), pa.array(kinds, pa.int32()), pa.array(n_bytes, pa.int64()),
-                 pa.array(np.bincount(row, uses, len(sizes)).astype(np.int64)), pa.array(seen.astype(np.int64)),
+                [batch.column("doc_id"), pc.invert(batch.column("learn")), pa.array(kinds, pa.int32()),
+                 pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64()),
+                 pa.array(np.bincount(row, minlength=n)), pa.array(seen.astype(np.int64)),
                  pa.array(base), pa.array(score), listed], schema=out)
 
     return run
@@ -600,9 +607,8 @@ def score_texts(docs: DataFrame, learn: F.Column) -> DataFrame:
         ("distinct", "> 0"), ("once", "= 1"), ("twice", "= 2"))]).first()
     uses[-1], distinct[-1] = uses.sum(), seen["distinct"]
 
-    spelling = learn_spelling(vocabulary.filter(F.col("word") != F.lit(END)).select(
+    model = learn_spelling(vocabulary.filter(F.col("word") != F.lit(END)).select(
         "word", F.explode("kinds").alias("k")).filter("k.uses > 0").select("word", "k.kind"), int(distinct[:-1].sum()))
-    model = spark.sparkContext.broadcast(spelling)
     known = uses, distinct, seen["once"], seen["twice"]
     marks = F.col("word").isin(*map(F.lit, [bytearray(m) for m in markers]))
     top = vocabulary.filter("uses > 0").orderBy(marks.desc(), F.desc("uses"), "word").limit(CODED).collect()
@@ -613,6 +619,7 @@ def score_texts(docs: DataFrame, learn: F.Column) -> DataFrame:
     scores = vocabulary.mapInArrow(
         _word_scores(model, *known, codes.words, rest),
         "word binary, kind int, known long, uses long, base double, score double").checkpoint()
+    model[0].destroy()  # every executor has a copy on disk, until told that it is done with
     common = spark.sparkContext.broadcast(_common_words(scores))
 
     # On disk, so that the row numbers are the same if a task runs again.
@@ -621,6 +628,8 @@ def score_texts(docs: DataFrame, learn: F.Column) -> DataFrame:
         "doc_id long, held_out boolean, kind int, n_bytes long, n_tokens long, n_known long, base double, "
         "score double, others array<struct<word:binary,n:long>>").checkpoint().withColumn(
         "row", F.monotonically_increasing_id())
+    contexts.destroy()
+    common.destroy()
     rest = sums.select("row", "kind", F.explode("others").alias("o")).select("row", "kind", "o.word", "o.n").join(
         scores, ["kind", "word"]).groupBy("row").agg(
         F.sum(F.col("n") * F.col("known")).alias("more_known"), F.sum(F.col("n") * F.col("base")).alias("more_base"),

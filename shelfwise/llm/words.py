@@ -8,6 +8,7 @@ second.  Callers work through a batch in slices of bounded size.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2_000_000
+HASH_BLOCK = 1 << 15     # bytes of text that are hashed at once
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -33,13 +35,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def powers(n: int) -> np.ndarray:
+def powers(n: int, step: int = _STEP) -> np.ndarray:
     """1, s, s^2, ... for the hash step s, modulo 2^64."""
-    p = np.full(max(n, 1), _STEP, dtype=np.uint64)
+    p = np.full(max(n, 1), step, dtype=np.uint64)
     p[0] = 1
     return np.multiply.accumulate(p)
 
 
+_POWERS = powers(2 * HASH_BLOCK)
+_BACK = powers(HASH_BLOCK, pow(int(_STEP), -1, 1 << 64))
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most ``max_bytes`` of text; a
@@ -72,13 +78,18 @@ class Words:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """A 64-bit hash of each word; ``lower`` ignores the case of A-Z."""
-        lengths = self.ends - self.starts
-        if not len(lengths):
-            return np.zeros(0, dtype=np.uint64)
-        begin = np.cumsum(lengths) - lengths
-        within = np.arange(int(lengths.sum())) - np.repeat(begin, lengths)
-        codes = (_LOWER_CODES if lower else _BYTE_CODES)[self.data[within + np.repeat(self.starts, lengths)]]
-        return mix(np.add.reduceat(codes * powers(int(lengths.max()))[within], begin) + lengths.astype(np.uint64))
+        codes, out = _LOWER_CODES if lower else _BYTE_CODES, np.zeros(len(self.starts), dtype=np.uint64)
+        # By blocks that stay in the processor's cache: running sums over all
+        # bytes, whose differences are shifted back to the start of each word.
+        blocks = np.unique(np.searchsorted(self.starts, np.arange(0, len(self.data) + HASH_BLOCK, HASH_BLOCK)))
+        for i, j in itertools.pairwise(blocks):
+            first, end = self.starts[i], self.ends[j - 1]
+            scale = _POWERS[:end - first] if end - first <= len(_POWERS) else powers(end - first)
+            sums = np.zeros(end - first + 1, dtype=np.uint64)
+            np.cumsum(codes[self.data[first:end]] * scale, out=sums[1:])
+            starts, ends = self.starts[i:j] - first, self.ends[i:j] - first
+            out[i:j] = (sums[ends] - sums[starts]) * _BACK[starts] + (ends - starts).astype(np.uint64)
+        return mix(out)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
